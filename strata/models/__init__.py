@@ -1,0 +1 @@
+"""Models trained on the typed sales layer with Spark ML."""
