@@ -27,6 +27,8 @@ def _norm_value(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, digits)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
@@ -46,7 +48,7 @@ def rows_of(pdf, digits=6):
     out = []
     for rec in pdf.itertuples(index=False, name=None):
         out.append(tuple(_norm_value(v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is not None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=lambda r: tuple((x is not None, repr(x)) for x in r))
 
 
 def spark_rows(df, digits=6):
