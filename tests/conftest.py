@@ -8,16 +8,16 @@ from strata.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tests run on one machine, so a local scratch folder stands in for the
+    # shared checkpoint storage a cluster would name.
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[8]", app_name="strata-tests",
                             conf={"spark.sql.shuffle.partitions": "8",
-                                  "spark.default.parallelism": "8"})
+                                  "spark.default.parallelism": "8",
+                                  "spark.checkpoint.dir": scratch})
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run on one machine, so a local scratch folder stands in for the
-    # shared checkpoint storage a cluster would name.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch + "/rdd")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(scratch)
     yield session
 
 
