@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
-from strata.sources.raw import INGEST_TS, read_raw
+from strata.sources.raw import latest_ingest_date, read_raw
 
 
 class Layers:
@@ -37,8 +37,7 @@ class Layers:
     def as_of(self) -> Column:
         if self._as_of is not None:
             return F.lit(str(self._as_of)).cast("date")
-        latest = self.raw("crm_sales_details").select(F.max(INGEST_TS).cast("date"))
-        return latest.scalar()
+        return latest_ingest_date(self.spark, self.raw_root)
 
     # typed layer
     @cached_property

@@ -8,7 +8,8 @@ raw tables the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Data columns of each raw feed, in the order of the feed's CSV header.
@@ -55,3 +56,12 @@ def raw_path(root: str, name: str) -> str:
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table below ``root``."""
     return spark.read.parquet(raw_path(root, name))
+
+
+def latest_ingest_date(spark: SparkSession, root: str, name: str = "crm_sales_details") -> Column:
+    """UTC date of the latest ingest into a raw table, as a scalar subquery.
+
+    Used as the default reference date ("today") of loads and reports, so that
+    results depend on the data, not on the day a job happens to run.
+    """
+    return read_raw(spark, root, name).select(F.max(INGEST_TS).cast("date")).scalar()
