@@ -1,8 +1,9 @@
 """Typed loads, reporting tables, reports and whole-warehouse runs.
 
 Reference SQL for a query, where its result can be stated in plain SQL, lives
-in ``plans/sql/<query>.sql`` (DuckDB dialect over tables named like the raw
-feeds) and is used by the tests as an independent statement of the result.
+in ``plans/sql/<query>.sql`` for the typed loads and in
+``plans/report_sql.py`` for the reports (DuckDB dialect over tables named like
+the raw feeds); the tests use it as an independent statement of the result.
 """
 
 from __future__ import annotations
@@ -12,10 +13,15 @@ from importlib import resources
 
 def reference_sql(name: str) -> str:
     """The reference SQL text for query ``name``."""
+    from strata.plans.report_sql import REPORT_SQL
+    if name in REPORT_SQL:
+        return REPORT_SQL[name]
     return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text()
 
 
 def reference_sql_names() -> list[str]:
     """Names of all queries that have reference SQL."""
+    from strata.plans.report_sql import REPORT_SQL
     folder = resources.files(__name__).joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    files = {p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")}
+    return sorted(files | set(REPORT_SQL))

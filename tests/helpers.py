@@ -22,7 +22,7 @@ def duck(root):
 
 
 def _norm_value(v, digits):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -57,6 +57,10 @@ def spark_rows(df, digits=6):
 
 def assert_same_rows(spark_df, duck_pdf, digits=6):
     assert list(spark_df.columns) == list(duck_pdf.columns)
+    duck_pdf = duck_pdf.copy()
+    for field in spark_df.schema.fields:
+        if field.dataType.typeName() == "date" and str(duck_pdf[field.name].dtype).startswith("datetime"):
+            duck_pdf[field.name] = duck_pdf[field.name].dt.date
     left, right = spark_rows(spark_df, digits), rows_of(duck_pdf, digits)
     assert len(left) == len(right)
     diff = [(a, b) for a, b in zip(left, right) if a != b]
