@@ -54,8 +54,13 @@ def raw_path(root: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table below ``root``."""
-    return spark.read.parquet(raw_path(root, name))
+    """Read one raw table below ``root``.
+
+    The schema is given, not inferred: a raw table is all text plus the two
+    ingest columns by definition, and a given schema spares the footer reads
+    of schema inference over every file of a large table.
+    """
+    return spark.read.schema(raw_schema(name)).parquet(raw_path(root, name))
 
 
 def latest_ingest_date(spark: SparkSession, root: str, name: str = "crm_sales_details") -> Column:
