@@ -81,8 +81,9 @@ def silver_customers(spark: SparkSession, raw_root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- products
 
-def product_fields(raw: DataFrame) -> DataFrame:
-    """Typed product-version columns of every raw row, without end dates."""
+def product_fields(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed product-version columns of every raw row, without end dates,
+    followed by the raw columns named in ``carry``."""
     return raw.select(
         parse_int("prd_id").alias("prd_id"),
         category_of_key("prd_key").alias("cat_id"),
@@ -91,6 +92,7 @@ def product_fields(raw: DataFrame) -> DataFrame:
         parse_int("prd_cost").alias("prd_cost"),
         decode_code("prd_line", PRODUCT_LINE).alias("prd_line"),
         parse_iso_date("prd_start_dt").alias("prd_start_dt"),
+        *[F.col(c) for c in carry],
     )
 
 
