@@ -115,9 +115,10 @@ def silver_products(spark: SparkSession, raw_root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- sales
 
-def sales_fields(raw: DataFrame) -> DataFrame:
+def sales_fields(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parsed sales columns of every raw row: typed keys and dates, the parsed
-    raw amounts ``_s``, ``_q``, ``_p`` and the repaired price."""
+    raw amounts ``_s``, ``_q``, ``_p``, the repaired price and the raw
+    columns named in ``carry``."""
     parsed = raw.select(
         F.col("sls_ord_num"), F.col("sls_prd_key"),
         parse_int("sls_cust_id").alias("sls_cust_id"),
@@ -127,18 +128,20 @@ def sales_fields(raw: DataFrame) -> DataFrame:
         parse_int("sls_sales").alias("_s"),
         parse_int("sls_quantity").alias("_q"),
         parse_int("sls_price").alias("_p"),
+        *[F.col(c) for c in carry],
     )
     return parsed.withColumn("sls_price", repair_price("_p", "_s", "_q"))
 
 
-def sales_from_raw(raw: DataFrame) -> DataFrame:
+def sales_from_raw(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per raw sales line; amounts repaired from the line's own
-    values. Repeated lines and NULL order numbers are kept."""
-    rows = sales_fields(raw)
+    values. Repeated lines and NULL order numbers are kept. Raw columns named
+    in ``carry`` follow the typed ones."""
+    rows = sales_fields(raw, carry)
     return rows.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
         "sls_due_dt", repair_sales("_s", "_q", "sls_price").alias("sls_sales"),
-        F.col("_q").alias("sls_quantity"), "sls_price")
+        F.col("_q").alias("sls_quantity"), "sls_price", *carry)
 
 
 def sales_order_join_from_raw(raw: DataFrame) -> DataFrame:
