@@ -9,6 +9,8 @@ adaptive query execution (runtime coalescing and skew-join splitting).
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings applied by build_session; a cluster deployment passes the same keys
@@ -41,11 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
     Jobs that persist state or cut lineage put their files below it, so the
-    location is the same shared storage on every executor.
+    location is the same shared storage on every executor. A session on a
+    single machine (``local[...]``) without the setting gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local["):
+        # All tasks run on this machine, so its own temporary folder is shared by them.
+        root = tempfile.mkdtemp(prefix="checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
