@@ -14,6 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,22 +47,23 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(x / 2)
 
 
-def fit(texts: list[np.ndarray], grades: np.ndarray, steps: int = 400, stray: float = 4.5, least: float = 0.15,
-        penalty: float = 1e-5, rate: float = 0.3) -> OrdinalModel:
+def fit(column: np.ndarray, sizes: np.ndarray, grades: np.ndarray, steps: int = 400, stray: float = 4.5,
+        least: float = 0.15, penalty: float = 1e-5, rate: float = 0.3) -> OrdinalModel:
     """Fit by gradient steps of adaptive size (Adam) on texts given as the ``fields`` of their words.
 
+    ``column`` has the fields of all texts on end, and ``sizes`` how many belong to each.
     Only words that tell grades apart get a weight: the share of some grade
     among their texts is off its overall share by ``stray`` standard deviations
     and by ``least``.
     The many chance words of long texts would add up to noise otherwise.
     """
     top = int(grades.max(initial=1))
-    row = np.repeat(np.arange(len(texts)), [len(f) for f in texts])
-    column = np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64)
+    row = np.repeat(np.arange(len(grades), dtype=np.int32), sizes)
+    graded = np.repeat(grades.astype(np.int8), sizes)
     number, telling = np.bincount(column, minlength=1 << _BITS), np.zeros(1 << _BITS, bool)
     for grade in range(top + 1):
         share = np.clip(np.mean(grades == grade), 1e-3, 1 - 1e-3) if len(grades) else 0.5
-        seen = np.bincount(column, grades[row] == grade, 1 << _BITS)
+        seen = np.bincount(column[graded == grade], minlength=1 << _BITS)
         off = np.abs(seen - number * share)
         telling |= (off > stray * np.sqrt(np.maximum(number, 1) * share * (1 - share))) & (off > least * number)
     telling &= number > 2
@@ -75,7 +78,7 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, steps: int = 400, stray: fl
     for t in range(1, steps + 1 if len(grades) else 1):
         gaps = np.exp(p[len(used) + 1:])
         thresholds = p[len(used)] + np.concatenate([[0], np.cumsum(gaps)])
-        score = np.bincount(row, p[column], len(texts))
+        score = np.bincount(row, p[column], len(grades))
         # P(grade = g) is the difference of two neighbouring curves.
         curve = _logistic(score[:, None] - thresholds)
         edge = np.hstack([np.ones((len(score), 1)), curve, np.zeros((len(score), 1))])
@@ -107,8 +110,9 @@ def fit_quality(documents: DataFrame, ratings: DataFrame, sample: int = 12_000)
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     hashed = F.pandas_udf(lambda texts: texts.map(lambda t: [f for w in distinct_words(t) for f in fields(w)]), "array<int>")
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("grade", hashed("text").alias("fields")).toPandas())
-    return fit([np.asarray(f, np.int64) for f in rows["fields"]], rows["grade"].to_numpy(np.int64))
+            .select("grade", hashed("text").alias("fields")).toArrow())
+    texts = pa.chunked_array(rows["fields"].chunks, pa.list_(pa.int32())).combine_chunks()
+    return fit(texts.flatten().to_numpy(), pc.list_value_length(texts).to_numpy(), rows["grade"].to_numpy().astype(np.int64))
 
 
 def _weight(model: OrdinalModel, word: str, known: dict[str, float]) -> float:
