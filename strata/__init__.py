@@ -10,7 +10,6 @@ layer. Subpackages:
 * ``sources``   - raw-table layout and the streaming CSV ingest
 * ``plans``     - typed loads, reporting tables, reports and the warehouse runs
 * ``streaming`` - continuously maintained tables over the raw streams
-* ``models``    - trained models (segments, churn, late delivery, forecasts)
 """
 
 __version__ = "0.1.0"

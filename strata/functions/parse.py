@@ -74,3 +74,8 @@ def null_if_after(c: Column | str, as_of: dt.date | str | Column | None = None)
     else:
         limit = F.lit(str(as_of)).cast("date")
     return F.when(d <= limit, d)
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

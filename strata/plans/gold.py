@@ -82,15 +82,9 @@ def dim_products_from(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales_from(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """One row per typed sales line, flagged with whether its customer and
-    product are present in the dimensions (dimension keys are unique, so the
-    lookups never change the row count)."""
-    cust_keys = dim_customers.select(F.col("customer_id").alias("_cid"),
-                                     F.lit(True).alias("customer_known"))
-    prod_keys = dim_products.select(F.col("product_key").alias("_pkey"),
-                                    F.lit(True).alias("product_known"))
-    lines = sales.select(
+def sales_lines_from(sales: DataFrame) -> DataFrame:
+    """Typed sales lines under the column names of the reporting layer."""
+    return sales.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_key"),
         F.col("sls_cust_id").alias("customer_id"),
@@ -101,6 +95,17 @@ def fact_sales_from(sales: DataFrame, dim_customers: DataFrame, dim_products: Da
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
     )
+
+
+def fact_sales_from(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """One row per typed sales line, flagged with whether its customer and
+    product are present in the dimensions (dimension keys are unique, so the
+    lookups never change the row count)."""
+    cust_keys = dim_customers.select(F.col("customer_id").alias("_cid"),
+                                     F.lit(True).alias("customer_known"))
+    prod_keys = dim_products.select(F.col("product_key").alias("_pkey"),
+                                    F.lit(True).alias("product_known"))
+    lines = sales_lines_from(sales)
     flagged = (lines.join(cust_keys, lines["customer_id"] == cust_keys["_cid"], "left")
                .join(prod_keys, lines["product_key"] == prod_keys["_pkey"], "left"))
     return flagged.select(

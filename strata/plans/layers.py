@@ -64,6 +64,11 @@ class Layers:
     def erp_categories(self) -> DataFrame:
         return silver.erp_categories_from_raw(self.raw("erp_px_cat_g1v2"))
 
+    @cached_property
+    def sales_lines(self) -> DataFrame:
+        """Sales lines under the reporting names, joined to nothing."""
+        return gold.sales_lines_from(self.sales)
+
     # reporting layer
     @cached_property
     def dim_customers(self) -> DataFrame:

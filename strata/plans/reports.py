@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.parse import parse_compact_date
+from strata.functions.parse import parse_compact_date, utc_date
 from strata.functions.text import UNKNOWN
 from strata.operators.ranking import count_below
 from strata.plans.gold import with_dimensions
@@ -51,14 +51,14 @@ def sales_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def lines_with_country(layers: Layers) -> DataFrame:
     """Fact lines with the customer's country, ``n/a`` for unknown customers."""
-    fact = with_dimensions(layers.fact_sales, layers.dim_customers, customer_cols=["country"])
+    fact = with_dimensions(layers.sales_lines, layers.dim_customers, customer_cols=["country"])
     return fact.withColumn("country", F.coalesce("country", F.lit(UNKNOWN)))
 
 
 def lines_with_category(layers: Layers, extra: tuple = ()) -> DataFrame:
     """Fact lines with category and subcategory of the product, both ``n/a``
     when the product or its category is unknown."""
-    fact = with_dimensions(layers.fact_sales, dim_products=layers.dim_products,
+    fact = with_dimensions(layers.sales_lines, dim_products=layers.dim_products,
                            product_cols=["category", "subcategory", *extra])
     known = F.col("category").isNotNull()
     return (fact.withColumn("subcategory", F.when(known, F.col("subcategory")).otherwise(UNKNOWN))
@@ -101,7 +101,7 @@ def top_products_by_revenue(spark: SparkSession, raw_root: str, k: int = 10) ->
     ``k`` rows per task, so no task sorts the whole product list.
     """
     layers = Layers(spark, raw_root)
-    per_product = (layers.fact_sales.groupBy("product_key")
+    per_product = (layers.sales_lines.groupBy("product_key")
                    .agg(_revenue().alias("revenue"), F.count(F.lit(1)).alias("lines")))
     top = per_product.orderBy(F.col("revenue").desc(), F.col("product_key").asc()).limit(k)
     names = layers.dim_products.select(F.col("product_key").alias("_pkey"), "product_name")
@@ -149,7 +149,7 @@ def revenue_by_line_and_year(spark: SparkSession, raw_root: str,
     """Revenue per product line pivoted into one column per order year plus
     the total over all years (dated lines only)."""
     layers = Layers(spark, raw_root)
-    fact = with_dimensions(layers.fact_sales.where(F.col("order_date").isNotNull()),
+    fact = with_dimensions(layers.sales_lines.where(F.col("order_date").isNotNull()),
                            dim_products=layers.dim_products, product_cols=["product_line"])
     fact = fact.withColumn("product_line", F.coalesce("product_line", F.lit(UNKNOWN)))
     year = F.year("order_date")
@@ -225,7 +225,7 @@ def whole_years(born: Column, on: Column) -> Column:
 def sales_by_age_band(spark: SparkSession, raw_root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Revenue, customers and lines per customer age band at ``as_of``."""
     layers = Layers(spark, raw_root, as_of)
-    fact = with_dimensions(layers.fact_sales, layers.dim_customers, customer_cols=["birthdate"])
+    fact = with_dimensions(layers.sales_lines, layers.dim_customers, customer_cols=["birthdate"])
     age = whole_years(F.col("birthdate"), layers.as_of)
     band = F.when(F.col("birthdate").isNull(), "unknown")
     for limit, label in AGE_BANDS:
@@ -299,8 +299,9 @@ def late_arrival_report(spark: SparkSession, raw_root: str, days: int = 7) -> Da
     largest delay."""
     raw = Layers(spark, raw_root).raw("crm_sales_details")
     order_dt = parse_compact_date("sls_order_dt")
-    delay = F.datediff(F.to_date(F.col(INGEST_TS)), order_dt)
-    return (raw.groupBy(F.trunc(F.to_date(F.col(INGEST_TS)), "month").alias("ingest_month"))
+    ingested = utc_date(F.col(INGEST_TS))
+    delay = F.datediff(ingested, order_dt)
+    return (raw.groupBy(F.trunc(ingested, "month").alias("ingest_month"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count(order_dt).alias("dated_lines"),
                  F.count(F.when(delay > days, 1)).alias("late_lines"),

@@ -22,7 +22,7 @@ from strata.functions.text import (GENDER, MARITAL_STATUS, PRODUCT_LINE, categor
 from strata.operators.amounts import pair_with_order_lines
 from strata.operators.latest import latest_per_key
 from strata.operators.validity import end_dates_from_next_start
-from strata.sources.raw import INGEST_TS, SOURCE_FILE, latest_ingest_date, read_raw
+from strata.sources.raw import INGEST_TS, SOURCE_FILE, read_raw
 
 CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname",
                     "cst_marital_status", "cst_gndr", "cst_create_date"]
@@ -203,11 +203,9 @@ def silver_erp_customers(spark: SparkSession, raw_root: str,
                          as_of: dt.date | str | None = None) -> DataFrame:
     """Typed ERP demographics table.
 
-    Birth dates later than ``as_of`` are nulled; by default ``as_of`` is the
-    date of the latest raw ingest, so reloading the same raw data gives the
-    same table whatever day the load runs.
+    Birth dates later than ``as_of``, by default today, are nulled.
     """
-    limit = as_of if as_of is not None else latest_ingest_date(spark, raw_root)
+    limit = as_of if as_of is not None else F.current_date()
     return with_load_time(erp_customers_from_raw(read_raw(spark, raw_root, "erp_cust_az12"), limit))
 
 

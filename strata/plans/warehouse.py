@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
 from strata.session import checkpoint_root
-from strata.sources.raw import RAW_TABLES
+from strata.sources.raw import RAW_TABLES, declare_raw_tables
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -187,12 +187,13 @@ def warehouse_refresh(spark: SparkSession, landing_root: str, warehouse_root: st
                       as_of=None) -> DataFrame:
     """One full, re-runnable refresh: create the layers if missing, ingest new
     landing files into the six raw tables, rebuild the six typed tables and
-    return their row counts. A run with no new files leaves the raw tables
+    return their row counts. Feeds that have not landed yet have empty tables. A run with no new files leaves the raw tables
     unchanged and rebuilds identical typed tables."""
     from strata.sources.landing import refresh_bronze
     wh = Warehouse(spark, warehouse_root)
     wh.create_layers()
     refresh_bronze(spark, landing_root, wh)
+    declare_raw_tables(spark, wh.bronze_root)
     rebuild_silver(wh, as_of=as_of)
     typed = {name: wh.read("silver", name) for name in SILVER_TABLES}
     return row_count_audit({f"silver.{name}": df for name, df in typed.items()})

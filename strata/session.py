@@ -1,9 +1,7 @@
 """Spark session settings the warehouse jobs rely on.
 
-Every job is correct under any session, but the cleaning rules assume ANSI
-mode (strict casts raise, so parsing always goes through explicit guards), UTC
-as the session time zone (ingest timestamps are UTC instants and every
-"UTC month"/"UTC day" in the reports is computed in the session zone) and
+The cleaning rules assume ANSI mode (strict casts raise, so parsing always goes
+through explicit guards), UTC as the session time zone of written text dates and
 adaptive query execution (runtime coalescing and skew-join splitting).
 """
 

@@ -23,17 +23,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.raw import INGEST_TS, RAW_COLUMNS, SOURCE_FILE, raw_path
+from strata.sources.landing import CSV_OPTIONS
+from strata.sources.raw import INGEST_TS, RAW_COLUMNS, SOURCE_FILE, loaded_path
 
 SALES_COLUMNS = RAW_COLUMNS["crm_sales_details"]
 SALES_HEADER = ",".join(SALES_COLUMNS)
 
-_FIELD = r'"(?:[^"]|"")*"|(?:[^,"][^,]*)?'
-# a whole line of CSV fields
-_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-# one field and the comma that ends it (a comma is appended to the line, so
-# every field has one and no match is empty)
-_TERMINATED = rf"({_FIELD}),"
+_CSV = {**CSV_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
 
 PARSED_COLUMNS = ["file_name", "line_no", "status", *SALES_COLUMNS, "raw_line"]
 AUDIT_COLUMNS = ["file_name", "header_ok", "data_lines", "empty_lines", "malformed_lines", "crlf"]
@@ -41,24 +37,13 @@ AUDIT_COLUMNS = ["file_name", "header_ok", "data_lines", "empty_lines", "malform
 
 def without_cr(line: Column) -> Column:
     """The line without one trailing CR (NULL read as empty)."""
-    return F.regexp_replace(F.coalesce(line, F.lit("")), "\r$", "")
+    return F.regexp_replace(F.coalesce(line, F.lit("")), r"\r\z", "")
 
 
 def csv_fields(line: Column) -> Column:
-    """The line's fields as they stand in the text (quotes kept), or NULL when
-    the line breaks the CSV rules."""
-    plain = F.split(line, ",", -1)
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TERMINATED), 1)
-    return (F.when(~line.contains('"'), plain)
-             .when(line.rlike(_LINE), quoted))
-
-
-def _decode(field: Column) -> Column:
-    """Decoded value of one field: quotes removed, doubled quotes halved,
-    empty as NULL."""
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    value = F.when(field.startswith('"'), inner).otherwise(field)
-    return F.when(value != "", value)
+    """The line's nine fields, and ``_malformed``, which is set when it has
+    more or fewer fields or breaks the CSV rules."""
+    return F.from_csv(line, ", ".join(f"{c} string" for c in [*SALES_COLUMNS, "_malformed"]), _CSV)
 
 
 def _header_verdicts(lines: DataFrame) -> DataFrame:
@@ -80,11 +65,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     joined = (data.join(verdicts, "file_name", "left")
               .withColumn("_fields", csv_fields(F.col("raw_line"))))
     status = (F.when(~F.coalesce(F.col("_header_ok"), F.lit(False)), F.lit("rejected_file"))
-               .when(F.coalesce(F.size("_fields"), F.lit(-1)) != len(SALES_COLUMNS), F.lit("malformed"))
+               .when(F.col("_fields._malformed").isNotNull(), F.lit("malformed"))
                .otherwise(F.lit("ok")))
     with_status = joined.withColumn("status", status)
     ok = F.col("status") == "ok"
-    values = [F.when(ok, _decode(F.col("_fields")[i])).alias(c) for i, c in enumerate(SALES_COLUMNS)]
+    values = [F.when(ok, F.nullif(F.col(f"_fields.{c}"), F.lit(""))).alias(c) for c in SALES_COLUMNS]
     return with_status.select("file_name", "line_no", "status", *values, "raw_line")
 
 
@@ -95,8 +80,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     text = without_cr(F.col("line"))
     after_header = F.col("line_no") > 1
     is_data = after_header & (text != "")
-    fields = csv_fields(text)
-    malformed = is_data & (F.coalesce(F.size(fields), F.lit(-1)) != len(SALES_COLUMNS))
+    malformed = is_data & csv_fields(text)["_malformed"].isNotNull()
     return (lines.groupBy("file_name").agg(
         F.coalesce(F.max(F.when(F.col("line_no") == 1, text == SALES_HEADER)),
                    F.lit(False)).alias("header_ok"),
@@ -128,7 +112,7 @@ def load_parsed_lines(parsed: DataFrame, raw_root: str, quarantine_root: str) ->
         ok = parsed.where(F.col("status") == "ok")
         (ok.select(*SALES_COLUMNS, F.current_timestamp().alias(INGEST_TS),
                    F.regexp_extract("file_name", r"([^/]+)$", 1).alias(SOURCE_FILE))
-           .write.mode("append").parquet(raw_path(raw_root, "crm_sales_details")))
+           .write.mode("append").parquet(loaded_path(raw_root, "crm_sales_details")))
         (parsed.where(F.col("status") == "malformed")
                .select("file_name", "line_no", "raw_line", F.current_timestamp().alias(INGEST_TS))
                .write.mode("append").parquet(f"{quarantine_root.rstrip('/')}/malformed_lines"))
@@ -150,6 +134,13 @@ def landing_file_audit(spark: SparkSession, raw_root: str) -> DataFrame:
     return audit_files(spark.read.parquet(f"{raw_root.rstrip('/')}/feed_lines.parquet"))
 
 
+_FIELD = r'"(?:[^"]|"")*"|(?:[^,"][^,]*)?'
+# a whole line of CSV fields
+_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+# one field and the comma that ends it (a comma is appended to the line, so
+# every field has one and no match is empty)
+_TERMINATED = rf"({_FIELD}),"
+
 # Reference SQL (DuckDB) over a table ``feed_lines``: the same rules stated
 # with DuckDB's regular expressions.
 _SQL_LINES = r"""

@@ -12,6 +12,8 @@ Each feed is a Structured Streaming query over a file glob:
   quoting follows RFC 4180 (a doubled quote inside a quoted field);
 * ``_ingest_ts`` (one value per micro-batch) and ``_source_file`` (bare file
   name) are added;
+* a line with more or fewer fields than the header goes, whole, to a table of
+  malformed lines beside the raw table, written by a query of its own;
 * the file-sink output is the raw table, and the checkpoint's source log is
   the record of files taken: a file is read exactly once, and a file later
   rewritten under the same name is not read again;
@@ -24,12 +26,14 @@ across tasks.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.sources.raw import FEED_GLOBS, INGEST_TS, RAW_COLUMNS, RAW_TABLES, SOURCE_FILE, raw_path
+from strata.sources.raw import FEED_GLOBS, INGEST_TS, RAW_COLUMNS, RAW_TABLES, SOURCE_FILE, malformed_path, raw_path
 
 # Reader options shared by header pinning and the stream.
 CSV_OPTIONS = {
@@ -52,6 +56,9 @@ CSV_OPTIONS = {
 # long after it was ingested is still recognised as taken.
 SEEN_FILE_RETENTION = "3650d"
 
+# The column in which Spark's CSV reader keeps a line that doesn't fit the schema.
+MALFORMED = "_corrupt_record"
+
 
 def feed_glob(landing_root: str, feed: str) -> str:
     return f"{landing_root.rstrip('/')}/{FEED_GLOBS[feed]}"
@@ -88,8 +95,9 @@ def pin_header_schema(spark: SparkSession, folder: str, pattern: str,
 def feed_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of the files in ``folder`` whose names match
-    ``pattern``, with the ingest columns added."""
-    reader = (spark.readStream.schema(schema).options(**CSV_OPTIONS)
+    ``pattern``, with the ingest columns added. ``_corrupt_record`` holds the
+    text of malformed lines and is null for others."""
+    reader = (spark.readStream.schema(T.StructType([*schema, T.StructField(MALFORMED, T.StringType())])).options(**CSV_OPTIONS)
               .option("enforceSchema", "false")
               .option("pathGlobFilter", pattern)
               .option("maxFileAge", SEEN_FILE_RETENTION))
@@ -102,8 +110,9 @@ def feed_stream(spark: SparkSession, folder: str, pattern: str, schema: T.Struct
 
 def ingest_feed(spark: SparkSession, landing_root: str, feed: str, raw_root: str,
                 checkpoint: str, trigger: dict | None = None,
-                max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the ingest of one feed into ``<raw_root>/<feed>.parquet``.
+                max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start the ingest of one feed into ``<raw_root>/<feed>.parquet``, and of
+    its malformed lines (``raw_line``, and the ``fields`` read from it) into ``<raw_root>/<feed>_malformed.parquet``.
 
     ``trigger`` defaults to ``{"availableNow": True}``; pass
     ``{"processingTime": "1 hour"}`` for a resident query.
@@ -111,22 +120,28 @@ def ingest_feed(spark: SparkSession, landing_root: str, feed: str, raw_root: str
     folder, pattern = feed_location(landing_root, feed)
     schema = pin_header_schema(spark, folder, pattern, RAW_COLUMNS[feed])
     stream = feed_stream(spark, folder, pattern, schema, max_files_per_trigger)
-    return (stream.writeStream.format("parquet")
-            .option("checkpointLocation", checkpoint)
-            .option("path", raw_path(raw_root, feed))
-            .outputMode("append")
-            .queryName(f"ingest_{feed}")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start())
+    good = stream.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
+    bad = stream.where(F.col(MALFORMED).isNotNull()).select(
+        F.col(MALFORMED).alias("raw_line"), F.array(*schema.names).alias("fields"), INGEST_TS, SOURCE_FILE)
+    return [(rows.writeStream.format("parquet")
+             .option("checkpointLocation", progress)
+             .option("path", path)
+             .outputMode("append")
+             .queryName(name)
+             .trigger(**(trigger or {"availableNow": True}))
+             .start())
+            for rows, progress, path, name in (
+                (good, checkpoint, raw_path(raw_root, feed), f"ingest_{feed}"),
+                (bad, f"{checkpoint}_malformed", malformed_path(raw_root, feed), f"malformed_{feed}"))]
 
 
 def ingest_until_drained(spark: SparkSession, landing_root: str, feed: str, raw_root: str,
                          checkpoint: str) -> None:
     """Ingest every landing file not yet taken, then stop."""
-    query = ingest_feed(spark, landing_root, feed, raw_root, checkpoint)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    for query in ingest_feed(spark, landing_root, feed, raw_root, checkpoint):
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def refresh_bronze(spark: SparkSession, landing_root: str, wh, feeds: list[str] | None = None) -> None:
@@ -150,12 +165,21 @@ def start_scheduled_refresh(spark: SparkSession, landing_root: str, wh,
     for feed in feeds or RAW_TABLES:
         if not _matching_files(spark, *feed_location(landing_root, feed)):
             continue
-        queries.append(ingest_feed(spark, landing_root, feed, wh.bronze_root,
+        queries.extend(ingest_feed(spark, landing_root, feed, wh.bronze_root,
                                    wh.checkpoint_dir(f"bronze_{feed}"),
                                    trigger={"processingTime": interval}))
     return queries
 
 
+def await_first_batch(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Return once every query has committed its first batch."""
+    for query in queries:
+        while query.lastProgress is None:
+            if query.exception() is not None:
+                raise query.exception()
+            time.sleep(poll_seconds)
+
+
 def _matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Paths of the files in ``folder`` whose names match ``pattern``, sorted."""
     jvm = spark.sparkContext._jvm

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.parse import utc_date
+
 # Data columns of each raw feed, in the order of the feed's CSV header.
 RAW_COLUMNS: dict[str, list[str]] = {
     "crm_cust_info": ["cst_id", "cst_key", "cst_firstname", "cst_lastname",
@@ -53,14 +55,39 @@ def raw_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def loaded_path(root: str, name: str) -> str:
+    """Rows added beside the stream. The stream's own folder shows only what its log lists."""
+    return f"{root.rstrip('/')}/{name}_loaded.parquet"
+
+
+def malformed_path(root: str, name: str) -> str:
+    """Landed lines with too many or too few fields."""
+    return f"{root.rstrip('/')}/{name}_malformed.parquet"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def declare_raw_tables(spark: SparkSession, root: str) -> None:
+    """Write an empty table for every feed that has none yet."""
+    for name in RAW_TABLES:
+        if not path_exists(spark, raw_path(root, name)):
+            spark.createDataFrame([], raw_schema(name)).write.parquet(raw_path(root, name))
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table below ``root``.
 
     The schema is given, not inferred: a raw table is all text plus the two
     ingest columns by definition, and a given schema spares the footer reads
-    of schema inference over every file of a large table.
+    of schema inference over every file of a large table. Rows that were added
+    beside the stream are part of the table.
     """
-    return spark.read.schema(raw_schema(name)).parquet(raw_path(root, name))
+    reader = spark.read.schema(raw_schema(name))
+    table, more = reader.parquet(raw_path(root, name)), loaded_path(root, name)
+    return table.union(reader.parquet(more)) if path_exists(spark, more) else table
 
 
 def latest_ingest_date(spark: SparkSession, root: str, name: str = "crm_sales_details") -> Column:
@@ -69,4 +96,4 @@ def latest_ingest_date(spark: SparkSession, root: str, name: str = "crm_sales_de
     Used as the default reference date ("today") of loads and reports, so that
     results depend on the data, not on the day a job happens to run.
     """
-    return read_raw(spark, root, name).select(F.max(INGEST_TS).cast("date")).scalar()
+    return read_raw(spark, root, name).select(utc_date(F.max(INGEST_TS))).scalar()

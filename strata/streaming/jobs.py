@@ -12,8 +12,9 @@ job restarts where it stopped without losing or repeating rows:
   table version with the batch's keys replaced, which is idempotent, so a
   batch replayed after a failure leaves the same table;
 * the re-delivery filter keeps, per line content, the last ingest time seen,
-  for 30 days of ingest time (``applyInPandasWithState`` with an event-time
-  timeout), so its state stays bounded however long the stream runs.
+  until no copy has arrived for 31 days (``applyInPandasWithState`` with a
+  timeout by time of arrival), so its state stays bounded however long the stream
+  runs, and no row is dropped for arriving late.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from strata.functions.parse import utc_date
 from strata.plans import incremental, silver
 from strata.plans.warehouse import Warehouse
+from strata.sources.landing import SEEN_FILE_RETENTION
 from strata.sources.raw import INGEST_TS, RAW_COLUMNS, SOURCE_FILE, raw_schema
 
 SALES_DATA = RAW_COLUMNS["crm_sales_details"]
@@ -38,18 +41,14 @@ REDELIVERY_WINDOW = dt.timedelta(days=30)
 
 def raw_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw table ``feed`` stored in ``folder`` read as a stream of new
-    files, oldest first; ``files_per_batch`` bounds a micro-batch."""
-    reader = spark.readStream.schema(raw_schema(feed))
+    files, oldest first; ``files_per_batch`` bounds a micro-batch. Files that
+    land with an old modification time are read like any other."""
+    reader = spark.readStream.schema(raw_schema(feed)).option("maxFileAge", SEEN_FILE_RETENTION)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(folder)
 
 
-def utc_date(ts: str) -> Column:
-    """UTC calendar date of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def _run(writer, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
@@ -74,7 +73,7 @@ def late_lines(raw: DataFrame, days: int = 7) -> DataFrame:
     typed = raw.select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", SOURCE_FILE,
         silver.parse_compact_date("sls_order_dt").alias("_order_date"),
-        utc_date(INGEST_TS).alias("_ingest_date"))
+        utc_date(F.col(INGEST_TS)).alias("_ingest_date"))
     delay = F.datediff(F.col("_ingest_date"), F.col("_order_date"))
     return (typed.where(F.col("_order_date").isNotNull() & (delay > days))
             .select("sls_ord_num", "sls_prd_key", "sls_order_dt", delay.cast("int").alias("delay_days"),
@@ -175,8 +174,8 @@ def start_customer_upsert(raw: DataFrame, wh: Warehouse, checkpoint: str, table:
 
 # --------------------------------------------------------------------------- re-delivery filter
 
-_US_PER_MS = 1000
 _WINDOW_US = int(REDELIVERY_WINDOW.total_seconds() * 1_000_000)
+_STATE_MS = int((REDELIVERY_WINDOW + dt.timedelta(days=1)).total_seconds() * 1000)
 DEDUP_SCHEMA = ", ".join(f"{c} string" for c in SALES_DATA) + f", {SOURCE_FILE} string, {INGEST_TS} timestamp"
 
 
@@ -196,18 +195,20 @@ def _first_copies(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     if state.exists:
         last = max(last, int(state.get[0]))
     state.update((last,))
-    state.setTimeoutTimestamp(last // _US_PER_MS + _WINDOW_US // _US_PER_MS)
+    state.setTimeoutTimestamp(int(rows["_arrived"].max().timestamp() * 1000) + _STATE_MS)
     out = rows[emit.to_numpy()]
     if len(out):
         yield out[[*SALES_DATA, SOURCE_FILE, INGEST_TS]]
 
 
-def first_deliveries(raw: DataFrame, delay: str = "1 hour") -> DataFrame:
+def first_deliveries(raw: DataFrame) -> DataFrame:
     """Drop a raw sales row when the same nine-field content was ingested
-    before it within 30 days. The stream must arrive in ingest-time order
-    (late rows past the watermark are not re-checked); each content's state
-    expires 30 days of ingest time after its last copy."""
-    keyed = raw.withColumn("_us", F.unix_micros(F.col(INGEST_TS))).withWatermark(INGEST_TS, delay)
+    before it within 30 days. Rows may arrive out of order: new content is
+    emitted however late it comes, and a copy that comes after a later one
+    counts as re-delivered."""
+    # The watermark follows the time of arrival, by which no row is ever late.
+    keyed = (raw.withColumns({"_us": F.unix_micros(F.col(INGEST_TS)), "_arrived": F.current_timestamp()})
+             .withWatermark("_arrived", "1 hour"))
     return keyed.groupBy(*SALES_DATA).applyInPandasWithState(
         _first_copies, outputStructType=DEDUP_SCHEMA, stateStructType="last_us long",
         outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)

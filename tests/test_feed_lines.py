@@ -73,6 +73,16 @@ def test_parse_matches_python_csv(spark):
     assert got == sorted(_expected_parse())
 
 
+def test_very_long_fields_and_one_line_end(spark):
+    # made-up lines: far longer than any real field
+    lines = [f'"{"x," * 50_000}",K,1,2,3,4,5,6,7', f'"{chr(34) * 20_000}",K,1,2,3,4,5,6,7', "," * 10_000, "a,K,1,2,3,4,5,6,7\r\r"]
+    rows = [("f", 1, HEADER), *[("f", i + 2, line) for i, line in enumerate(lines)]]
+    got = fl.parse_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string")).orderBy("line_no").collect()
+    assert [r["status"] for r in got][:3] == ["ok", "ok", "malformed"]
+    assert len(got[0]["sls_ord_num"]) == 100_000 and got[1]["sls_ord_num"] == '"' * 10_000
+    assert got[3]["raw_line"].endswith("7\r")
+
+
 def test_audit_counts(spark):
     got = {r["file_name"]: tuple(r)[1:] for r in fl.audit_files(_lines(spark)).collect()}
     assert got["crm/sales_details_a.csv"] == (True, 9, 2, 3, True)
@@ -92,7 +102,7 @@ def test_parse_and_audit_match_reference_sql(spark, data_root):
 def test_load_appends_only_ok_lines(spark, scratch):
     parsed = fl.parse_lines(_lines(spark))
     fl.load_parsed_lines(parsed, f"{scratch}/raw", f"{scratch}/quarantine")
-    raw = spark.read.parquet(f"{scratch}/raw/crm_sales_details.parquet")
+    raw = spark.read.parquet(f"{scratch}/raw/crm_sales_details_loaded.parquet")
     assert sorted(r[0] for r in raw.select("sls_ord_num").collect() if r[0]) == ["  SO8 ", "SO1", "SO2", "SO5"]
     assert raw.count() == 6
     assert set(raw.columns) >= {"_ingest_ts", "_source_file"}
