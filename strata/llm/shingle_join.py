@@ -34,6 +34,8 @@ _BOUNDS = [1]
 while _BOUNDS[-1] < 1 << 40:
     _BOUNDS.append(max(_BOUNDS[-1] + 1, -(-3 * _BOUNDS[-1] // 2)))
 _SKETCH_BITS = 18
+# Words of 64 bits that tell for groups of shingles whether a set holds an odd number of them.
+_PARITY_WORDS = 8
 _PLACE = [np.uint64(c) for c in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
                                  0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
 
@@ -87,6 +89,16 @@ def signatures(elements: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def parities(elements: np.ndarray) -> np.ndarray:
+    """One bit per group of elements: whether the set holds an odd number of them.
+
+    The bits in which two sets differ are never more than the elements by which they differ.
+    """
+    bits = 64 * _PARITY_WORDS
+    counts = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _whole_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
@@ -121,23 +133,25 @@ def shingle_rarity(documents: DataFrame) -> np.ndarray:
 def _documents_with_signatures(documents: DataFrame, rarity: np.ndarray) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, low, high, keys = [], [], [], []
+            sizes, low, high, keys, odd = [], [], [], [], []
             for text in batch.column("text"):
                 elements = shingles(text.as_py())
                 sizes.append(len(elements))
                 low.append(elements.sum(dtype=np.uint64))
                 high.append(mix(elements + np.uint64(7)).sum(dtype=np.uint64))
                 keys.append(signatures(elements, rarity))
+                odd.append(parities(elements))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()),
                  pa.array(np.array(low, np.uint64).view(np.int64)), pa.array(np.array(high, np.uint64).view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                          pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)))],
-                ["doc_id", "n_shingles", "low", "high", "keys"])
+                                          pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64))),
+                 pa.array(odd, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "low", "high", "keys", "odd"])
 
     return _whole_texts(documents).mapInArrow(
-        sign, "doc_id long, n_shingles long, low long, high long, keys array<long>")
+        sign, "doc_id long, n_shingles long, low long, high long, keys array<long>, odd array<long>")
 
 
 def _sets(documents: DataFrame) -> DataFrame:
@@ -206,10 +220,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # Then compare across whatever is still apart within a group.
     apart = (labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"))
              .where("least <> most").select("key"))
-    rest = stored(labelled.join(apart, "key"), "apart")
-    other = rest.select("key", F.col("doc_id").alias("b"), F.col("label").alias("other"))
-    pairs = (rest.withColumnRenamed("doc_id", "a").join(other, "key").where("a < b and label <> other")
-             .select("a", "b").distinct())
+    known = signed.select("doc_id", F.col("n_shingles").alias("n"), "odd").dropDuplicates(["doc_id"])
+    rest = stored(labelled.join(apart, "key").join(known, "doc_id"), "apart")
+    other = rest.select("key", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "label", "n", "odd")])
+    differing = " + ".join(f"bit_count(odd[{i}] ^ odd_2[{i}])" for i in range(_PARITY_WORDS))
+    # Similar sets of n and m elements differ in at most (n + m) / 9.
+    pairs = (rest.join(other, "key").where("doc_id < doc_id_2 and label <> label_2")
+             .where(f"5 * n >= 4 * n_2 and 5 * n_2 >= 4 * n and 9 * ({differing}) <= n + n_2")
+             .select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct())
     found = stored(_links(pairs, sets), "links")
     if not found.isEmpty():
         labels = stored(connected_components(links.union(found)), "labels")
