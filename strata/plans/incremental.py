@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +35,11 @@ from strata.operators.latest import latest_per_key
 from strata.operators.validity import end_dates_from_next_start
 from strata.plans import silver
 from strata.plans.warehouse import Warehouse, _hadoop_path
+from strata.session import checkpointed
 from strata.sources.raw import INGEST_TS, SOURCE_FILE
 
 MARK = "_merged_until"
 CUSTOMER_RANK = ["_create_time", INGEST_TS, SOURCE_FILE]
-CUSTOMER_STORED = [*silver.CUSTOMER_COLUMNS, *CUSTOMER_RANK]
 PRODUCT_STORED = [*silver.PRODUCT_COLUMNS, INGEST_TS]
 
 
@@ -59,43 +60,83 @@ def rows_since(raw: DataFrame, mark: dt.datetime | None) -> DataFrame:
     return raw if mark is None else raw.where(F.col(INGEST_TS) > F.lit(mark))
 
 
-# --------------------------------------------------------------------------- customers
-
-def merge_customers(current: DataFrame | None, batch_raw: DataFrame, mark: dt.datetime) -> DataFrame:
-    """The typed customer table (stored form) after merging ``batch_raw``.
+def merge_latest(current: DataFrame | None, rows: DataFrame, key: str, order: list[str],
+                 columns: list[str], mark: dt.datetime) -> DataFrame:
+    """A table with the latest typed record per ``key``, after merging ``rows``.
 
-    ``mark`` is the latest ingest time of the batch, stored as the table's
-    new high-water mark. The batch is reduced to its latest record per id first (a partial
-    aggregate before the shuffle); ids it holds are re-ranked against their
+    ``order`` ranks records and is stored beside ``columns``. ``mark`` is the
+    latest ingest time of the batch, stored as the table's new high-water mark.
+    The batch is reduced to its latest record per key first (a partial
+    aggregate before the shuffle); keys it holds are re-ranked against their
     current record, all other rows pass through untouched.
     """
-    fields = silver.customer_fields(batch_raw.where(F.col("cst_id").isNotNull()))
-    incoming = latest_per_key(fields, key=["cst_id"], order=CUSTOMER_RANK,
-                              payload=[*silver.CUSTOMER_COLUMNS[1:], *CUSTOMER_RANK])
+    stored = [*columns, *[c for c in order if c not in columns]]
+    payload = [c for c in stored if c != key]
+    incoming = latest_per_key(rows, key=[key], order=order, payload=payload)
     if current is None:
         result = silver.with_load_time(incoming)
     else:
-        old = current.select(*CUSTOMER_STORED, silver.LOAD_TIME)
-        keys = incoming.select("cst_id")
-        touched = old.join(keys, _same_key(old, keys, "cst_id"), "left_semi")
-        untouched = old.join(keys, _same_key(old, keys, "cst_id"), "left_anti")
+        old = current.select(*stored, silver.LOAD_TIME)
+        keys = incoming.select(key)
+        touched = old.join(keys, _same_key(old, keys, key), "left_semi")
+        untouched = old.join(keys, _same_key(old, keys, key), "left_anti")
         ranked = latest_per_key(touched.drop(silver.LOAD_TIME).unionByName(incoming),
-                                key=["cst_id"], order=CUSTOMER_RANK,
-                                payload=[*silver.CUSTOMER_COLUMNS[1:], *CUSTOMER_RANK])
+                                key=[key], order=order, payload=payload)
         result = untouched.unionByName(silver.with_load_time(ranked))
-    return result.select(*CUSTOMER_STORED, silver.LOAD_TIME, F.lit(mark).alias(MARK))
+    return result.select(*stored, silver.LOAD_TIME, F.lit(mark).alias(MARK))
 
 
-def upsert_customers(wh: Warehouse, raw: DataFrame, table: str = "customers_merged") -> str | None:
-    """Merge the raw customer rows ingested since the last merge into the
-    typed table ``silver.<table>``; returns the new version path, or None when
-    nothing new arrived."""
+def _upsert(wh: Warehouse, table: str, raw: DataFrame,
+            merge: Callable[[DataFrame | None, DataFrame, dt.datetime], DataFrame]) -> str | None:
+    """Publish ``silver.<table>`` with the raw rows ingested since the last merge."""
     current = wh.read("silver", table) if wh.exists("silver", table) else None
     batch = rows_since(raw, merged_until(current))
     mark = batch.agg(F.max(INGEST_TS)).first()[0]
     if mark is None:
         return None
-    return wh.publish("silver", table, merge_customers(current, batch, mark))
+    return wh.publish("silver", table, merge(current, batch, mark))
+
+
+# --------------------------------------------------------------------------- customers
+
+def merge_customers(current: DataFrame | None, batch_raw: DataFrame, mark: dt.datetime) -> DataFrame:
+    """The typed customer table (stored form) after merging ``batch_raw``."""
+    fields = silver.customer_fields(batch_raw.where(F.col("cst_id").isNotNull()))
+    return merge_latest(current, fields, "cst_id", CUSTOMER_RANK, silver.CUSTOMER_COLUMNS, mark)
+
+
+def upsert_customers(wh: Warehouse, raw: DataFrame, table: str = "customers_merged") -> str | None:
+    """Merge the raw customer rows ingested since the last merge into the
+    typed table ``silver.<table>``; returns the new version path, or None when
+    nothing new arrived."""
+    return _upsert(wh, table, raw, merge_customers)
+
+
+# --------------------------------------------------------------------------- ERP
+
+def upsert_erp_customers(wh: Warehouse, raw: DataFrame, as_of: dt.date | str | None = None,
+                         table: str = "erp_customers_merged") -> str | None:
+    """Merge newly ingested ERP demographics into ``silver.<table>``.
+
+    A later record replaces the whole earlier one of its id, NULLs included;
+    of records ingested together the one with the later birth date, then the
+    greater gender, counts. Rows without an id are left out.
+    """
+    def merge(current: DataFrame | None, batch: DataFrame, mark: dt.datetime) -> DataFrame:
+        rows = silver.erp_customers_from_raw(batch.where(F.col("CID").isNotNull()), as_of, carry=(INGEST_TS,))
+        return merge_latest(current, rows, "cid", [INGEST_TS, "bdate", "gen"], silver.ERP_CUSTOMER_COLUMNS, mark)
+
+    return _upsert(wh, table, raw, merge)
+
+
+def upsert_erp_locations(wh: Warehouse, raw: DataFrame, table: str = "erp_locations_merged") -> str | None:
+    """Merge newly ingested ERP locations into ``silver.<table>``, like the
+    demographics; of records ingested together the greater country counts."""
+    def merge(current: DataFrame | None, batch: DataFrame, mark: dt.datetime) -> DataFrame:
+        rows = silver.erp_locations_from_raw(batch.where(F.col("CID").isNotNull()), carry=(INGEST_TS,))
+        return merge_latest(current, rows, "cid", [INGEST_TS, "cntry"], silver.ERP_LOCATION_COLUMNS, mark)
+
+    return _upsert(wh, table, raw, merge)
 
 
 def customers_view(stored: DataFrame) -> DataFrame:
@@ -133,12 +174,7 @@ def merge_products(current: DataFrame | None, batch_raw: DataFrame, mark: dt.dat
 def upsert_products(wh: Warehouse, raw: DataFrame, table: str = "products_merged") -> str | None:
     """Add the raw product rows ingested since the last merge to the typed
     product table ``silver.<table>``; returns the new version path or None."""
-    current = wh.read("silver", table) if wh.exists("silver", table) else None
-    batch = rows_since(raw, merged_until(current))
-    mark = batch.agg(F.max(INGEST_TS)).first()[0]
-    if mark is None:
-        return None
-    return wh.publish("silver", table, merge_products(current, batch, mark))
+    return _upsert(wh, table, raw, merge_products)
 
 
 def products_view(stored: DataFrame) -> DataFrame:
@@ -164,26 +200,26 @@ def append_new_sales_files(wh: Warehouse, raw: DataFrame, table: str = "sales_ap
     """Append to ``silver.<table>`` the typed lines of every source file not
     loaded before; returns the run folder, or None when no file is new.
 
-    New files are found with an anti join of the raw rows against the record
-    (one row per loaded file). The run's lines are written to their own run
-    folder first; the run's file names are added to the record only after
-    that write has committed. Readers read only runs named in the record, so
-    a run that failed half-way is never seen and its files load again later.
+    New files are found by name alone (one column of the raw table against the
+    record, one row per loaded file), and only their rows are typed. The run's
+    lines are written to their own run folder first; the run's file names are
+    added to the record only after that write has committed. Readers read only
+    runs named in the record, so a run that failed half-way is never seen and
+    its files load again later.
     """
     record = loaded_files(wh, table)
-    new = raw if record is None else raw.join(record.select(SOURCE_FILE), SOURCE_FILE, "left_anti")
-    new = new.cache()
-    try:
-        files = new.select(SOURCE_FILE).distinct()
-        if files.isEmpty():
-            return None
-        run = f"run={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-        folder = f"{wh.table_dir('silver', table)}/{run}"
-        silver.with_load_time(silver.sales_from_raw(new)).write.mode("errorifexists").parquet(folder)
-        files.withColumn("run", F.lit(run)).write.mode("append").parquet(_record_dir(wh, table))
-        return folder
-    finally:
-        new.unpersist()
+    files = raw.select(SOURCE_FILE).distinct()
+    if record is not None:
+        files = files.join(record.select(SOURCE_FILE), SOURCE_FILE, "left_anti")
+    files = checkpointed(files)
+    if files.isEmpty():
+        return None
+    new = raw.join(files, SOURCE_FILE, "left_semi")
+    run = f"run={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    folder = f"{wh.table_dir('silver', table)}/{run}"
+    silver.with_load_time(silver.sales_from_raw(new)).write.mode("errorifexists").parquet(folder)
+    files.withColumn("run", F.lit(run)).write.mode("append").parquet(_record_dir(wh, table))
+    return folder
 
 
 def read_appended_sales(wh: Warehouse, table: str = "sales_appended") -> DataFrame:

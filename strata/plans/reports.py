@@ -18,7 +18,9 @@ from strata.functions.text import UNKNOWN
 from strata.operators.ranking import count_below
 from strata.plans.gold import with_dimensions
 from strata.plans.layers import Layers
-from strata.sources.raw import INGEST_TS
+from strata.plans.silver import sales_from_raw
+from strata.session import checkpointed
+from strata.sources.raw import INGEST_TS, RAW_COLUMNS
 
 
 def _revenue(c: str = "sales_amount") -> Column:
@@ -47,6 +49,32 @@ def sales_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
     return sales_by_month_from(Layers(spark, raw_root).sales)
 
 
+def revenue_restatement(spark: SparkSession, raw_root: str, close_days: int = 5) -> DataFrame:
+    """How each order month's revenue changed after its books closed.
+
+    A month closes ``close_days`` days into the next one (UTC). Of lines with
+    the same content the first ingested is the original and the others are
+    repeats. Revenue is split into originals ingested before the close,
+    originals ingested later, and repeats.
+
+    Copies have equal amounts, so lines are grouped by content first, with
+    their number and first ingest time; no group of copies is ever sorted.
+    """
+    lines = (Layers(spark, raw_root).raw("crm_sales_details").groupBy(*RAW_COLUMNS["crm_sales_details"])
+             .agg(F.min(INGEST_TS).alias("_first"), (F.count(F.lit(1)) - 1).alias("_repeats")))
+    month = _month("sls_order_dt")
+    late = utc_date(F.col("_first")) >= F.date_add(F.add_months(month, 1), close_days)
+    amount = F.coalesce(F.col("sls_sales").cast("bigint"), F.lit(0).cast("bigint"))
+    return (sales_from_raw(lines, carry=("_first", "_repeats")).where(F.col("sls_order_dt").isNotNull())
+            .groupBy(month.alias("month"))
+            .agg(F.sum(F.when(late, 0).otherwise(amount)).alias("closed_revenue"),
+                 F.sum(F.when(late, amount).otherwise(0)).alias("late_revenue"),
+                 F.sum(amount * F.col("_repeats")).alias("repeated_revenue"),
+                 F.sum(amount * (F.col("_repeats") + 1)).alias("total_revenue"),
+                 F.count_if(late).alias("late_lines"),
+                 F.sum("_repeats").alias("repeated_lines")))
+
+
 # --------------------------------------------------------------------------- by country / category
 
 def lines_with_country(layers: Layers) -> DataFrame:
@@ -190,16 +218,18 @@ def rfm_scores(spark: SparkSession, raw_root: str, as_of: dt.date | str | None =
     """Recency, frequency and monetary scores 1-5 per buying customer.
 
     Scores compare each customer with all others (ties share a score), using
-    exact ranks computed without a single-task sort. ``as_of`` defaults to the
-    date of the latest raw sales ingest.
+    exact ranks computed without a single-task sort. The table of customers is
+    computed once and shared by them. ``as_of`` defaults to the date of the
+    latest raw sales ingest.
     """
     layers = Layers(spark, raw_root, as_of)
-    clv = (customer_lifetime_value_from(layers.sales)
-           .where(F.col("last_order_date").isNotNull())
-           .select("customer_id",
-                   F.datediff(layers.as_of, F.col("last_order_date")).alias("recency_days"),
-                   F.col("orders").alias("frequency"),
-                   F.col("revenue").alias("monetary")))
+    clv = checkpointed(
+        customer_lifetime_value_from(layers.sales)
+        .where(F.col("last_order_date").isNotNull())
+        .select("customer_id",
+                F.datediff(layers.as_of, F.col("last_order_date")).alias("recency_days"),
+                F.col("orders").alias("frequency"),
+                F.col("revenue").alias("monetary")))
     n = clv.select(F.count(F.lit(1))).scalar()
     r = _quintile_score(clv, "recency_days", True, n).withColumnRenamed("score", "r_score")
     f = _quintile_score(clv, "frequency", False, n).withColumnRenamed("score", "f_score")

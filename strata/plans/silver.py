@@ -176,20 +176,24 @@ def silver_sales_order_join(spark: SparkSession, raw_root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- ERP
 
-def erp_customers_from_raw(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def erp_customers_from_raw(raw: DataFrame, as_of: dt.date | str | None = None,
+                           carry: tuple[str, ...] = ()) -> DataFrame:
     """ERP demographics: ``NAS`` prefix stripped, future birth dates nulled
-    (later than ``as_of``, default today), gender decoded."""
+    (later than ``as_of``, default today), gender decoded. Raw columns named
+    in ``carry`` follow the typed ones."""
     return raw.select(
         strip_prefix("CID", "NAS").alias("cid"),
         null_if_after(parse_iso_date("BDATE"), as_of).alias("bdate"),
         decode_code("GEN", GENDER).alias("gen"),
+        *carry,
     )
 
 
-def erp_locations_from_raw(raw: DataFrame) -> DataFrame:
-    """ERP locations: dashes dropped from ids, country codes expanded."""
+def erp_locations_from_raw(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """ERP locations: dashes dropped from ids, country codes expanded. Raw
+    columns named in ``carry`` follow the typed ones."""
     return raw.select(remove_char("CID", "-").alias("cid"),
-                      expand_country("CNTRY").alias("cntry"))
+                      expand_country("CNTRY").alias("cntry"), *carry)
 
 
 def erp_categories_from_raw(raw: DataFrame) -> DataFrame:

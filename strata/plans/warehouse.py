@@ -11,8 +11,8 @@ A typed or reporting table is replaced by writing a complete new version
 folder; Spark's job commit writes ``_SUCCESS`` last, and readers take the
 newest version that has it. A reader therefore sees either the previous or
 the new table, never a half-written one, and a failed load leaves the current
-version in place. Older versions stay until an operator's retention job
-removes them.
+version in place. Jobs that publish often remove the versions they replaced
+after a retention period (``Warehouse.remove_replaced``).
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
+from strata.plans.quality import customer_id_quarantine_from
 from strata.session import checkpoint_root
-from strata.sources.raw import RAW_TABLES, declare_raw_tables
+from strata.sources.raw import RAW_TABLES, declare_raw_tables, read_raw
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -40,6 +41,8 @@ SILVER_TABLES = {
     "erp_px_cat_g1v2": "erp_px_cat_g1v2",
 }
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+# Time of publication in the name of a version folder.
+STAMP = "%Y%m%dT%H%M%S%f"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -61,6 +64,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or default_warehouse_root(spark)).rstrip("/")
+        self.published: set[str] = set()
 
     # layout
     @property
@@ -108,13 +112,49 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
 
-    def publish(self, layer: str, name: str, df: DataFrame) -> str:
-        """Write ``df`` as a new complete version of ``layer.name``."""
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    def publish(self, layer: str, name: str, df: DataFrame, at: dt.datetime | None = None) -> str:
+        """Write ``df`` as a new complete version of ``layer.name``, published
+        ``at`` a given time or now."""
+        stamp = (at or dt.datetime.now(dt.timezone.utc)).strftime(STAMP)
         path = f"{self.table_dir(layer, name)}/v={stamp}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
+        self.published.add(path)
         return path
 
+    def remove_replaced(self, layer: str, name: str, keep: dt.timedelta, now: dt.datetime | None = None) -> None:
+        """Delete versions that were replaced more than ``keep`` ago.
+
+        The current version always stays, and one just replaced stays for those
+        still reading it. Only versions that this object published are deleted,
+        so a resident job cleans up after itself and after no one else.
+        """
+        found = self.versions(layer, name)
+        limit = (now or dt.datetime.now(dt.timezone.utc)) - keep
+        for version, successor in zip(found, found[1:]):
+            path = f"{self.table_dir(layer, name)}/{version}"
+            if path in self.published and published_at(successor) < limit:
+                fs, p = _hadoop_path(self.spark, path)
+                fs.delete(p, True)
+                self.published.remove(path)
+
+
+def published_at(version: str) -> dt.datetime:
+    """When a version folder was published (UTC)."""
+    return dt.datetime.strptime(version[2:].split("-")[0], STAMP).replace(tzinfo=dt.timezone.utc)
+
+
+def version_audit(wh: Warehouse, tables: list[tuple[str, str]]) -> DataFrame:
+    """Every version of the given (layer, name) tables, with its time of
+    publication, whether it is the current one, and its rows."""
+    parts = []
+    for layer, name in tables:
+        found = wh.versions(layer, name)
+        for version in found:
+            parts.append(wh.spark.read.parquet(f"{wh.table_dir(layer, name)}/{version}").select(
+                F.lit(f"{layer}.{name}").alias("table_name"), F.lit(published_at(version)).alias("published_at"),
+                F.lit(version == found[-1]).alias("is_current"), F.count(F.lit(1)).alias("rows")))
+    return reduce(DataFrame.unionByName, parts)
+
 
 def reload_table(wh: Warehouse, layer: str, name: str, df: DataFrame, columns: list[str]) -> str:
     """Fully replace a table with ``df``: columns in declared order plus the
@@ -150,8 +190,14 @@ def silver_row_count_audit(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def rebuild_silver(wh: Warehouse, raw_root: str | None = None, as_of=None) -> dict[str, str]:
-    """Rebuild all six typed tables from the raw layer; returns version paths."""
-    frames = silver_frames(wh.spark, raw_root or wh.bronze_root, as_of)
+    """Rebuild all six typed tables from the raw layer; returns version paths.
+
+    Raw customer rows without a valid id go to ``silver.crm_cust_info_quarantine``.
+    """
+    raw_root = raw_root or wh.bronze_root
+    wh.publish("silver", "crm_cust_info_quarantine",
+               customer_id_quarantine_from(read_raw(wh.spark, raw_root, "crm_cust_info")))
+    frames = silver_frames(wh.spark, raw_root, as_of)
     return {name: reload_table(wh, "silver", name, df, list(df.columns))
             for name, df in frames.items()}
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings applied by build_session; a cluster deployment passes the same keys
 # through its own launcher configuration.
@@ -58,3 +58,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             "(for example an HDFS or object-store folder) before running "
             "jobs that keep state")
     return root.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder."""
+    context = df.sparkSession.sparkContext
+    root = checkpoint_root(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return df.checkpoint()

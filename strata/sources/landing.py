@@ -27,13 +27,15 @@ across tasks.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.sources.raw import FEED_GLOBS, INGEST_TS, RAW_COLUMNS, RAW_TABLES, SOURCE_FILE, malformed_path, raw_path
+from strata.sources.raw import (FEED_GLOBS, INGEST_TS, RAW_COLUMNS, RAW_TABLES, SOURCE_FILE, malformed_path,
+                                path_exists, raw_path, read_raw)
 
 # Reader options shared by header pinning and the stream.
 CSV_OPTIONS = {
@@ -180,6 +182,19 @@ def await_first_batch(queries: list[StreamingQuery], poll_seconds: float = 0.5)
             time.sleep(poll_seconds)
 
 
+def malformed_lines(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Malformed lines of all feeds, each with the rows that its file did load."""
+    parts = [spark.createDataFrame([], f"feed string, {SOURCE_FILE} string, raw_line string, good_rows long")]
+    for feed in RAW_TABLES:
+        if not path_exists(spark, malformed_path(raw_root, feed)):
+            continue
+        bad = spark.read.schema(f"raw_line string, {SOURCE_FILE} string").parquet(malformed_path(raw_root, feed))
+        good = read_raw(spark, raw_root, feed).groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("good_rows"))
+        parts.append(bad.join(good, SOURCE_FILE, "left").select(
+            F.lit(feed).alias("feed"), SOURCE_FILE, "raw_line", F.coalesce("good_rows", F.lit(0)).alias("good_rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Paths of the files in ``folder`` whose names match ``pattern``, sorted."""
     jvm = spark.sparkContext._jvm

@@ -20,7 +20,7 @@ job restarts where it stopped without losing or repeating rows:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import pandas as pd
@@ -37,6 +37,7 @@ from strata.sources.raw import INGEST_TS, RAW_COLUMNS, SOURCE_FILE, raw_schema
 
 SALES_DATA = RAW_COLUMNS["crm_sales_details"]
 REDELIVERY_WINDOW = dt.timedelta(days=30)
+KEEP_REPLACED = dt.timedelta(days=1)
 
 
 def raw_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
@@ -92,12 +93,19 @@ def start_late_line_alerts(raw: DataFrame, table: str, checkpoint: str,
 
 def replace_keys(wh: Warehouse, name: str, changed: DataFrame, key: list[str]) -> None:
     """Publish ``gold.<name>`` with the rows of ``changed`` replacing those of
-    the same key; other rows are kept."""
-    if wh.exists("gold", name):
-        current = wh.read("gold", name)
-        kept = current.join(changed.select(*key), key, "left_anti")
-        changed = kept.unionByName(changed.select(*current.columns))
-    wh.publish("gold", name, changed)
+    the same key; other rows are kept. ``changed`` is computed once, and
+    versions replaced a day ago are removed."""
+    changed = changed.persist()
+    try:
+        table = changed
+        if wh.exists("gold", name):
+            current = wh.read("gold", name)
+            kept = current.join(changed.select(*key), key, "left_anti")
+            table = kept.unionByName(changed.select(*current.columns))
+        wh.publish("gold", name, table)
+    finally:
+        changed.unpersist()
+    wh.remove_replaced("gold", name, KEEP_REPLACED)
 
 
 def day_rows(raw: DataFrame) -> DataFrame:
@@ -125,34 +133,40 @@ def start_daily_revenue(raw: DataFrame, wh: Warehouse, checkpoint: str, name: st
     return _run(writer, available_now)
 
 
+def ingest_volume(feed: str, stream: DataFrame, delay: str = "2 hours") -> DataFrame:
+    """Rows and distinct source files of a feed per UTC hour of ingest time.
 
-def ingest_volume(streams: dict[str, DataFrame], delay: str = "2 hours") -> DataFrame:
-    """Rows and distinct source files per feed and UTC hour of ingest time.
-
-    Each feed carries its own watermark on ingest time; the query's watermark
-    is the lowest of them (Spark's default policy), so a feed that lags the
-    others never has its rows dropped as late. An hour closes ``delay`` after
-    every feed has moved past it, so the aggregation state holds only open
-    hours; the distinct file set per hour is small (files landed in one hour).
+    An hour closes ``delay`` after the feed has moved past it, so the state
+    holds only open hours; the distinct file set per hour is small (files
+    landed in one hour).
     """
-    tagged = [df.withWatermark(INGEST_TS, delay).select(F.lit(feed).alias("feed"), INGEST_TS, SOURCE_FILE)
-              for feed, df in streams.items()]
-    union = reduce(DataFrame.unionByName, tagged)
-    return (union
-            .groupBy("feed", F.window(INGEST_TS, "1 hour").alias("w"))
+    return (stream.withWatermark(INGEST_TS, delay)
+            .groupBy(F.window(INGEST_TS, "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("rows"), F.size(F.collect_set(SOURCE_FILE)).cast("long").alias("files"))
-            .select("feed", F.col("w.start").alias("window_start"), "rows", "files"))
+            .select(F.lit(feed).alias("feed"), F.col("w.start").alias("window_start"), "rows", "files"))
 
 
 def start_ingest_volume(streams: dict[str, DataFrame], wh: Warehouse, checkpoint: str,
-                        name: str = "ingest_volume", available_now: bool = False) -> StreamingQuery:
-    """Keep ``gold.<name>`` (feed, window_start, rows, files) current."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(wh, name, batch, ["feed", "window_start"])
+                        name: str = "ingest_volume", available_now: bool = False) -> list[StreamingQuery]:
+    """Keep the hourly ingest volume of each feed current, in a table of its own.
 
-    writer = (ingest_volume(streams).writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    Every feed has its own query and watermark, so one that stops landing
+    files holds no other's hours open. Read them with :func:`read_ingest_volume`.
+    """
+    def start(feed: str, stream: DataFrame) -> StreamingQuery:
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            replace_keys(wh, f"{name}_{feed}", batch, ["feed", "window_start"])
+
+        writer = (ingest_volume(feed, stream).writeStream.outputMode("update").foreachBatch(upsert)
+                  .option("checkpointLocation", f"{checkpoint}/{feed}"))
+        return _run(writer, available_now)
+
+    return [start(feed, stream) for feed, stream in streams.items()]
+
+
+def read_ingest_volume(wh: Warehouse, feeds: Iterable[str], name: str = "ingest_volume") -> DataFrame:
+    """feed, window_start, rows and files of the given feeds."""
+    return reduce(DataFrame.unionByName, [wh.read("gold", f"{name}_{feed}") for feed in feeds])
 
 
 def start_customer_upsert(raw: DataFrame, wh: Warehouse, checkpoint: str, table: str = "customers_streamed",
@@ -167,6 +181,7 @@ def start_customer_upsert(raw: DataFrame, wh: Warehouse, checkpoint: str, table:
         previous = incremental.merged_until(current)
         mark = mark if previous is None else max(mark, previous)
         wh.publish("silver", table, incremental.merge_customers(current, batch, mark))
+        wh.remove_replaced("silver", table, KEEP_REPLACED)
 
     writer = raw.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
