@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from strata.llm.common import stored
 
@@ -39,15 +39,28 @@ def byte_pair_encoder(tokenizer_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
 
 
+def added_tokens(tokenizer_file: str) -> tuple[re.Pattern, list[int]]:
+    """A pattern of the tokens that a tokenizer file adds to its vocabulary, and the id for each group."""
+    added = sorted(Tokenizer.from_file(tokenizer_file).get_added_tokens_decoder().items(), key=lambda t: -len(t[1].content))
+
+    def pattern(token: AddedToken) -> str:
+        word = rf"(?<!\w)({re.escape(token.content)})(?!\w)" if token.single_word else f"({re.escape(token.content)})"
+        return r"\s*" * token.lstrip + word + r"\s*" * token.rstrip
+
+    return re.compile("|".join(pattern(t) for _, t in added) or r"(?!)"), [i for i, _ in added]
+
+
 class WordCache:
     """Encodes texts word by word and remembers the ids of each word.
 
     A space before a letter or sign always begins a new word for the
-    tokenizer, so the words of such a text can be encoded apart.
+    tokenizer, so the words of such a text can be encoded apart. Added tokens
+    such as an end-of-text mark part a text and have one id each.
     """
 
-    def __init__(self, encoder: tiktoken.Encoding):
-        self.encoder, self.known = encoder, {}
+    def __init__(self, tokenizer_file: str):
+        self.encoder, self.known = byte_pair_encoder(tokenizer_file), {}
+        self.added, self.added_ids = added_tokens(tokenizer_file)
 
     def _plain(self, text: str) -> bytes:
         return np.array(self.encoder.encode_ordinary(text), "<u4").tobytes()
@@ -65,6 +78,13 @@ class WordCache:
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit numbers."""
+        found, at = [], 0
+        for token in self.added.finditer(text):
+            found += [self._between(text[at:token.start()]), np.array([self.added_ids[token.lastindex - 1]], "<u4").tobytes()]
+            at = token.end()
+        return b"".join([*found, self._between(text[at:])])
+
+    def _between(self, text: str) -> bytes:
         found, at = [], 0
         while len(text) - at > _SLICE and (cut := re.compile(r" (?=\S)").search(text, at + _SLICE)):
             found.append(self._slice(text[at:cut.start()]))
@@ -82,7 +102,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capa
     empty text is the closing id alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordCache(byte_pair_encoder(tokenizer_file))
+        words = WordCache(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []

@@ -10,7 +10,7 @@ from strata.llm.packing import best_fit_plan, pack, tokenize_pieces
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 TEXTS = [None, "", "a", "a  b \n c", " lead and trail ", "it's we'll \u00a0x\u2003y <|endoftext|> é🙂", "tab\t\tx\r\n\r\n y",
-         "word " * 3000, "x" * 5000, "one two, three. " * 90_000]
+         "<|endoftext|>", "a <|endoftext|><|endoftext|>  b\n<|endoftext|> ", "word " * 3000, "x" * 5000, "one two, three. " * 90_000]
 
 
 def _places(lengths, capacity):
@@ -43,7 +43,6 @@ def test_plan_equals_placing_one_by_one(capacity, longest, number):
 
 def test_ids_equal_the_tokenizer_and_pieces_fill_sequences(documents):
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     pieces = tokenize_pieces(documents(TEXTS), FILE, 2, 1024).cache()
     rows = sorted(pieces.collect())
     for i, text in enumerate(TEXTS):
