@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (decontaminate, exact_topk, license_scan, line_dedup, ordinal_quality, packing, secret_scan,
-                        shingle_join, url_reputation, warc)
+from strata.llm import (decontaminate, exact_topk, lexical_search, license_scan, line_dedup, mixing, ordinal_quality,
+                        packing, secret_scan, shingle_join, url_reputation, vector_clusters, warc)
+from strata.llm.common import stored
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
              ("com/fr/", "allow"), ("com/de/", "block")]
@@ -126,3 +127,30 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence notices in all documents, by family."""
     return license_scan.find_licenses(table(spark, sf_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best, by its words."""
+    return lexical_search.best_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), 10)
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mix of all sources, by their weights, takes from each document."""
+    mix = mixing.copies_to_take(table(spark, sf_dir, "documents"), weights=(5, 2, 1), share=1.5, most=2)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def clustered_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings of 64 components, after three rounds, and how tight they are."""
+    scaled = F.transform("embedding", lambda x: F.when(
+        ~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(64 * x.cast("double"))))
+    vectors = (table(spark, sf_dir, "embeddings").select("vec_id", scaled.alias("vector"))
+               .where((F.size("vector") == 64) & F.forall("vector", lambda x: x.isNotNull())))
+    found, centroids = vector_clusters.cluster_vectors(vectors, vector_clusters.hashed_choice(vectors, 16, seed=1), rounds=3)
+    found = stored(found, "clusters")
+    spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).collect()
+    total = sum(r.cluster_inertia for r in spread)
+    rows = [(r.cluster, r.cluster_inertia, total, ",".join(map(str, centroids[r.cluster]))) for r in spread]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid string")
+    return (found.join(F.broadcast(clusters), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256")))
