@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,13 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds the results of only a few texts at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 _STEP = 1 << 17
 _TABLES: list[np.ndarray] = []  # made where needed, not sent with each task
 _BASE = 0x9E3779B97F4A7C15
@@ -96,8 +105,11 @@ def _long_text_hashes(data: bytes) -> np.ndarray:
             cut = max(data.rfind(c, at, end) for c in (b" ", b"\n", b"\t", b"\r", b"\x0b", b"\x0c"))
             if cut < 0:  # one word fills the piece
                 stop = next((i for i in range(end, len(data)) if _SPACE[data[i]]), len(data))
-                word = int.from_bytes(hashlib.blake2b(data[at:stop], digest_size=8).digest(), "little")
-                found.append(np.array([word], np.uint64))
+                if stop - at > _STEP:
+                    word = int.from_bytes(hashlib.blake2b(data[at:stop], digest_size=8).digest(), "little")
+                    found.append(np.array([word], np.uint64))
+                else:
+                    found.append(_hashes_of(data[at:stop]))
                 at = stop
                 continue
             end = cut + 1

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strata.llm.common import mix, small_side, stored, word_hashes
+from strata.llm.common import in_slices, mix, small_side, stored, word_hashes
 from strata.llm.components import connected_components
 
 WORDS = 5
@@ -132,7 +132,7 @@ def shingle_rarity(documents: DataFrame) -> np.ndarray:
 
 def _documents_with_signatures(documents: DataFrame, rarity: np.ndarray) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, low, high, keys, odd = [], [], [], [], []
             for text in batch.column("text"):
                 elements = shingles(text.as_py())
@@ -156,7 +156,7 @@ def _documents_with_signatures(documents: DataFrame, rarity: np.ndarray) -> Data
 
 def _sets(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingles(t.as_py()).view(np.int64) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
                                              ["doc_id", "elements"])

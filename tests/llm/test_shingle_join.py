@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from strata.llm.common import word_hashes
 from strata.llm.shingle_join import _BOUNDS, bands, near_duplicate_groups
 
 
@@ -57,3 +60,11 @@ def test_similar_sizes_share_a_band():
     for x in range(1, 1500):
         for y in range(x, 5 * x // 4 + 1):
             assert {*bands(x)} & {*bands(y)}, (x, y)
+
+
+@pytest.mark.parametrize("length", [(1 << 17) - 1, 1 << 17, (1 << 17) + 1])
+def test_long_words_have_one_hash_anywhere(length):
+    word = "y" * length
+    alone = word_hashes(word)
+    assert len(alone) == 1
+    assert word_hashes(f"a {word} b")[1] == word_hashes(f"{word} ")[0] == alone[0]
