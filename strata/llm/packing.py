@@ -22,26 +22,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import AddedToken, Tokenizer
 
-from strata.llm.common import stored
+from strata.llm.common import in_slices, stored
 
 # How a byte-level vocabulary of this kind cuts a text before it merges bytes.
 _PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 100_000
 _SLICE = 1 << 20
 
 
-def byte_pair_encoder(tokenizer_file: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a tokenizer file; tiktoken gives the same ids, several times faster."""
-    vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=False)
+def byte_pair_encoder(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The byte-level BPE of a tokenizer; tiktoken gives the same ids, several times faster."""
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the file writes as themselves
     letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
     ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if letters.keys() >= {*token}}
     return tiktoken.Encoding("file", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
 
 
-def added_tokens(tokenizer_file: str) -> tuple[re.Pattern, list[int]]:
-    """A pattern of the tokens that a tokenizer file adds to its vocabulary, and the id for each group."""
-    added = sorted(Tokenizer.from_file(tokenizer_file).get_added_tokens_decoder().items(), key=lambda t: -len(t[1].content))
+def added_tokens(tokenizer: Tokenizer) -> tuple[re.Pattern, list[int]]:
+    """A pattern of the tokens that a tokenizer adds to its vocabulary, and the id for each group."""
+    added = sorted(tokenizer.get_added_tokens_decoder().items(), key=lambda t: -len(t[1].content))
 
     def pattern(token: AddedToken) -> str:
         word = rf"(?<!\w)({re.escape(token.content)})(?!\w)" if token.single_word else f"({re.escape(token.content)})"
@@ -59,8 +59,9 @@ class WordCache:
     """
 
     def __init__(self, tokenizer_file: str):
-        self.encoder, self.known = byte_pair_encoder(tokenizer_file), {}
-        self.added, self.added_ids = added_tokens(tokenizer_file)
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.encoder, self.known = byte_pair_encoder(tokenizer), {}
+        self.added, self.added_ids = added_tokens(tokenizer)
 
     def _plain(self, text: str) -> bytes:
         return np.array(self.encoder.encode_ordinary(text), "<u4").tobytes()
@@ -104,7 +105,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capa
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordCache(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = words.encode(text.as_py()) + end
@@ -112,7 +113,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capa
                 starts = [0, *range(n % capacity or capacity, n, capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
                     rows.append((doc, piece, a, b - a, ids[4 * a:4 * b]))
-                if len(rows) >= 4096:
+                if len(rows) >= 1000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], _NAMES)
                     rows = []
             if rows:
