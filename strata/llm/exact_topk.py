@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-_LEAF, _CHILDREN = 64, 16
+_LEAF, _CHILDREN = 1024, 16
 
 
 class CoverTree:
@@ -50,6 +50,17 @@ class CoverTree:
         return node
 
 
+def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores of each row and their ids. Only entries that reach the k-th score are sorted."""
+    least = np.partition(scores, -k, axis=1)[:, -k, None]
+    row, column = np.nonzero(scores >= least)
+    some, some_ids = scores[row, column], ids[row, column]
+    order = np.lexsort((some_ids, -some, row))
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    order = order[place < k]
+    return some[order].reshape(-1, k), some_ids[order].reshape(-1, k)
+
+
 def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray,
            k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of each query's best ``k`` others; ties go to the smaller id.
@@ -82,9 +93,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_id
             new[query_ids[rows, None] == data_ids[columns]] = -np.inf
             all_scores = np.hstack([scores[rows], new])
             all_ids = np.hstack([ids[rows], np.broadcast_to(data_ids[columns], new.shape)])
-            best = np.lexsort((all_ids, -all_scores))[:, :k]
-            scores[rows] = np.take_along_axis(all_scores, best, 1)
-            ids[rows] = np.take_along_axis(all_ids, best, 1)
+            scores[rows], ids[rows] = _best(all_scores, all_ids, k)
     return ids, scores
 
 
