@@ -82,8 +82,9 @@ def dim_products_from(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def sales_lines_from(sales: DataFrame) -> DataFrame:
-    """Typed sales lines under the column names of the reporting layer."""
+def sales_lines_from(sales: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed sales lines under the column names of the reporting layer, then
+    the columns named in ``carry``."""
     return sales.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_key"),
@@ -94,24 +95,31 @@ def sales_lines_from(sales: DataFrame) -> DataFrame:
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *carry,
     )
 
 
 def fact_sales_from(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """One row per typed sales line, flagged with whether its customer and
-    product are present in the dimensions (dimension keys are unique, so the
-    lookups never change the row count)."""
+    """The sales fact: one row per typed sales line."""
+    return flag_known(sales_lines_from(sales), dim_customers, dim_products)
+
+
+def flag_known(lines: DataFrame, dim_customers: DataFrame, dim_products: DataFrame,
+               carry: tuple[str, ...] = ()) -> DataFrame:
+    """Sales lines flagged with whether their customer and product are present
+    in the dimensions (dimension keys are unique, so the lookups never change
+    the row count), then the columns named in ``carry``."""
     cust_keys = dim_customers.select(F.col("customer_id").alias("_cid"),
                                      F.lit(True).alias("customer_known"))
     prod_keys = dim_products.select(F.col("product_key").alias("_pkey"),
                                     F.lit(True).alias("product_known"))
-    lines = sales_lines_from(sales)
     flagged = (lines.join(cust_keys, lines["customer_id"] == cust_keys["_cid"], "left")
                .join(prod_keys, lines["product_key"] == prod_keys["_pkey"], "left"))
     return flagged.select(
         *FACT_COLUMNS[:-2],
         F.coalesce("customer_known", F.lit(False)).alias("customer_known"),
         F.coalesce("product_known", F.lit(False)).alias("product_known"),
+        *carry,
     )
 
 

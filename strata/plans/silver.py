@@ -196,11 +196,12 @@ def erp_locations_from_raw(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataF
                       expand_country("CNTRY").alias("cntry"), *carry)
 
 
-def erp_categories_from_raw(raw: DataFrame) -> DataFrame:
-    """ERP categories: an unchanged copy of the raw rows."""
+def erp_categories_from_raw(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """ERP categories: an unchanged copy of the raw rows. Raw columns named in
+    ``carry`` follow."""
     return raw.select(F.col("ID").alias("id"), F.col("CAT").alias("cat"),
                       F.col("SUBCAT").alias("subcat"),
-                      F.col("MAINTENANCE").alias("maintenance"))
+                      F.col("MAINTENANCE").alias("maintenance"), *carry)
 
 
 def silver_erp_customers(spark: SparkSession, raw_root: str,

@@ -84,7 +84,7 @@ def pin_header_schema(spark: SparkSession, folder: str, pattern: str,
     (compared without regard to case, as Spark resolves names), else the run
     fails before anything is ingested.
     """
-    files = _matching_files(spark, folder, pattern)
+    files = matching_files(spark, folder, pattern)
     if not files:
         raise FileNotFoundError(f"no landing file matches {folder}/{pattern}")
     header = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
@@ -152,7 +152,7 @@ def refresh_bronze(spark: SparkSession, landing_root: str, wh, feeds: list[str]
     Feeds whose landing folder holds no matching file are skipped.
     """
     for feed in feeds or RAW_TABLES:
-        if not _matching_files(spark, *feed_location(landing_root, feed)):
+        if not matching_files(spark, *feed_location(landing_root, feed)):
             continue
         ingest_until_drained(spark, landing_root, feed, wh.bronze_root, wh.checkpoint_dir(f"bronze_{feed}"))
 
@@ -165,7 +165,7 @@ def start_scheduled_refresh(spark: SparkSession, landing_root: str, wh,
     never at the same time."""
     queries = []
     for feed in feeds or RAW_TABLES:
-        if not _matching_files(spark, *feed_location(landing_root, feed)):
+        if not matching_files(spark, *feed_location(landing_root, feed)):
             continue
         queries.extend(ingest_feed(spark, landing_root, feed, wh.bronze_root,
                                    wh.checkpoint_dir(f"bronze_{feed}"),
@@ -195,7 +195,7 @@ def malformed_lines(spark: SparkSession, raw_root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Paths of the files in ``folder`` whose names match ``pattern``, sorted."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
