@@ -5,181 +5,128 @@ ingested (or the source files landed) since the previous run and fold them
 into the current typed table. Each produces the same rows a full rebuild
 would, which is what the tests check.
 
-* Customers: the typed table keeps, next to each record, the columns that
-  rank it (create time, ingest time, source file), so a batch is merged by
-  taking the greater record per id, exactly the rule of the full load. Only
-  the ids present in the batch are re-ranked; the rest pass through.
-* Product versions: a batch's versions are added, and end dates are
-  recomputed for every version of the product keys the batch touches; other
-  keys keep their rows as they are.
+* Customers and ERP records: the typed table keeps, next to each record, the
+  columns that rank it, so a batch is merged by one grouped maximum over the
+  records there are and those that arrived.
+* Product versions: a batch's versions are added, and end dates are worked out
+  again where their product keys lie.
 * Sales lines: whole source files are appended, each file once, with a record
   of loaded files written after the data.
 
-Every merge writes a complete new table version (``Warehouse.publish``), so a
-reader sees the table before or after a merge, never between. The high-water
-mark of a merged table (``_merged_until``, the latest ingest time merged) is a
-column of the same version, so mark and data can never disagree: a replayed
-batch adds nothing.
+Merged tables lie in hash buckets of a :class:`TableStore`. A merge reads and
+writes only the buckets of keys that the batch holds. The latest ingest time
+merged is part of the same commit, so it and the rows can never disagree: a
+batch that comes again adds nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.latest import latest_per_key
-from strata.operators.validity import end_dates_from_next_start
-from strata.plans import silver
+from strata.plans import refresh, silver
+from strata.plans.snapshots import TableStore
 from strata.plans.warehouse import Warehouse, _hadoop_path
 from strata.session import checkpointed
 from strata.sources.raw import INGEST_TS, SOURCE_FILE
 
-MARK = "_merged_until"
-CUSTOMER_RANK = ["_create_time", INGEST_TS, SOURCE_FILE]
-PRODUCT_STORED = [*silver.PRODUCT_COLUMNS, INGEST_TS]
 
+def rows_since_merge(store: TableStore, table: str, raw: DataFrame) -> DataFrame:
+    """Raw rows ingested since the last merge into ``table``; the filter reaches the parquet scan."""
+    store.reload()
+    mark = store.state["marks"].get(table)
+    return raw if mark is None else raw.where(F.col(INGEST_TS) > F.timestamp_micros(F.lit(mark)))
 
-def _same_key(left: DataFrame, right: DataFrame, key: str) -> Column:
-    """Null-safe equality on ``key`` (unparsable ids form one NULL key)."""
-    return left[key].eqNullSafe(right[key])
 
+def touched_buckets(store: TableStore, table: str, rows: DataFrame, key: str) -> set[int]:
+    """The buckets of the keys in ``rows``; notes their latest ingest time as merged."""
+    found = rows.groupBy(store.bucket(key).alias("bucket")).agg(F.max(F.unix_micros(INGEST_TS)).alias("latest")).collect()
+    if found:
+        store.state["marks"][table] = max(store.state["marks"].get(table, 0), *[r.latest for r in found])
+    return {r.bucket for r in found}
 
-def merged_until(table: DataFrame | None) -> dt.datetime | None:
-    """The latest ingest time already merged into ``table`` (None when new)."""
-    if table is None:
-        return None
-    return table.agg(F.max(MARK)).first()[0]
 
+# --------------------------------------------------------------------------- customers
 
-def rows_since(raw: DataFrame, mark: dt.datetime | None) -> DataFrame:
-    """Raw rows ingested after ``mark``; the filter reaches the parquet scan."""
-    return raw if mark is None else raw.where(F.col(INGEST_TS) > F.lit(mark))
+CUSTOMERS, PRODUCTS = "silver.crm_cust_info", "silver.crm_prd_info"
 
 
-def merge_latest(current: DataFrame | None, rows: DataFrame, key: str, order: list[str],
-                 columns: list[str], mark: dt.datetime) -> DataFrame:
-    """A table with the latest typed record per ``key``, after merging ``rows``.
+def merge_customer_rows(store: TableStore, batch: DataFrame) -> bool:
+    """Merge raw customer rows, whatever their ingest time, and commit; returns whether there were any."""
+    refresh.declare_tables(store)
+    fields = silver.customer_fields(batch.where(F.col("cst_id").isNotNull()))
+    touched = touched_buckets(store, CUSTOMERS, fields, "cst_id")
+    if touched:
+        refresh.merge_customers(store, batch, store.read(CUSTOMERS, touched), touched)
+        store.commit()
+    return bool(touched)
 
-    ``order`` ranks records and is stored beside ``columns``. ``mark`` is the
-    latest ingest time of the batch, stored as the table's new high-water mark.
-    The batch is reduced to its latest record per key first (a partial
-    aggregate before the shuffle); keys it holds are re-ranked against their
-    current record, all other rows pass through untouched.
-    """
-    stored = [*columns, *[c for c in order if c not in columns]]
-    payload = [c for c in stored if c != key]
-    incoming = latest_per_key(rows, key=[key], order=order, payload=payload)
-    if current is None:
-        result = silver.with_load_time(incoming)
-    else:
-        old = current.select(*stored, silver.LOAD_TIME)
-        keys = incoming.select(key)
-        touched = old.join(keys, _same_key(old, keys, key), "left_semi")
-        untouched = old.join(keys, _same_key(old, keys, key), "left_anti")
-        ranked = latest_per_key(touched.drop(silver.LOAD_TIME).unionByName(incoming),
-                                key=[key], order=order, payload=payload)
-        result = untouched.unionByName(silver.with_load_time(ranked))
-    return result.select(*stored, silver.LOAD_TIME, F.lit(mark).alias(MARK))
-
-
-def _upsert(wh: Warehouse, table: str, raw: DataFrame,
-            merge: Callable[[DataFrame | None, DataFrame, dt.datetime], DataFrame]) -> str | None:
-    """Publish ``silver.<table>`` with the raw rows ingested since the last merge."""
-    current = wh.read("silver", table) if wh.exists("silver", table) else None
-    batch = rows_since(raw, merged_until(current))
-    mark = batch.agg(F.max(INGEST_TS)).first()[0]
-    if mark is None:
-        return None
-    return wh.publish("silver", table, merge(current, batch, mark))
 
+def upsert_customers(store: TableStore, raw: DataFrame) -> bool:
+    """Merge the raw customer rows ingested since the last merge into the typed
+    customer table; returns whether anything new arrived."""
+    return merge_customer_rows(store, rows_since_merge(store, CUSTOMERS, raw))
 
-# --------------------------------------------------------------------------- customers
 
-def merge_customers(current: DataFrame | None, batch_raw: DataFrame, mark: dt.datetime) -> DataFrame:
-    """The typed customer table (stored form) after merging ``batch_raw``."""
-    fields = silver.customer_fields(batch_raw.where(F.col("cst_id").isNotNull()))
-    return merge_latest(current, fields, "cst_id", CUSTOMER_RANK, silver.CUSTOMER_COLUMNS, mark)
+def customers_view(store: TableStore) -> DataFrame:
+    """The typed customer table."""
+    return store.read(CUSTOMERS).select(*silver.CUSTOMER_COLUMNS, silver.LOAD_TIME)
 
 
-def upsert_customers(wh: Warehouse, raw: DataFrame, table: str = "customers_merged") -> str | None:
-    """Merge the raw customer rows ingested since the last merge into the
-    typed table ``silver.<table>``; returns the new version path, or None when
-    nothing new arrived."""
-    return _upsert(wh, table, raw, merge_customers)
+# --------------------------------------------------------------------------- ERP
 
+def _merge_erp(store: TableStore, table: str, rows: DataFrame, order: list[str]) -> bool:
+    rows = rows.where(F.col("cid").isNotNull())
+    store.declare(table, silver.with_load_time(rows).schema)
+    touched = touched_buckets(store, table, rows, "cid")
+    if touched:
+        known = store.read(table, touched).select(*rows.columns)
+        latest = latest_per_key(known.unionByName(rows), ["cid"], order, [c for c in rows.columns if c != "cid"])
+        store.replace_buckets(table, silver.with_load_time(latest), "cid", touched)
+        store.commit()
+    return bool(touched)
 
-# --------------------------------------------------------------------------- ERP
 
-def upsert_erp_customers(wh: Warehouse, raw: DataFrame, as_of: dt.date | str | None = None,
-                         table: str = "erp_customers_merged") -> str | None:
-    """Merge newly ingested ERP demographics into ``silver.<table>``.
+def upsert_erp_customers(store: TableStore, raw: DataFrame, as_of: dt.date | str | None = None,
+                         table: str = "silver.erp_customers_merged") -> bool:
+    """Merge newly ingested ERP demographics into ``table``.
 
     A later record replaces the whole earlier one of its id, NULLs included;
     of records ingested together the one with the later birth date, then the
     greater gender, counts. Rows without an id are left out.
     """
-    def merge(current: DataFrame | None, batch: DataFrame, mark: dt.datetime) -> DataFrame:
-        rows = silver.erp_customers_from_raw(batch.where(F.col("CID").isNotNull()), as_of, carry=(INGEST_TS,))
-        return merge_latest(current, rows, "cid", [INGEST_TS, "bdate", "gen"], silver.ERP_CUSTOMER_COLUMNS, mark)
-
-    return _upsert(wh, table, raw, merge)
+    rows = silver.erp_customers_from_raw(rows_since_merge(store, table, raw), as_of, carry=(INGEST_TS,))
+    return _merge_erp(store, table, rows, [INGEST_TS, "bdate", "gen"])
 
 
-def upsert_erp_locations(wh: Warehouse, raw: DataFrame, table: str = "erp_locations_merged") -> str | None:
-    """Merge newly ingested ERP locations into ``silver.<table>``, like the
+def upsert_erp_locations(store: TableStore, raw: DataFrame, table: str = "silver.erp_locations_merged") -> bool:
+    """Merge newly ingested ERP locations into ``table``, like the
     demographics; of records ingested together the greater country counts."""
-    def merge(current: DataFrame | None, batch: DataFrame, mark: dt.datetime) -> DataFrame:
-        rows = silver.erp_locations_from_raw(batch.where(F.col("CID").isNotNull()), carry=(INGEST_TS,))
-        return merge_latest(current, rows, "cid", [INGEST_TS, "cntry"], silver.ERP_LOCATION_COLUMNS, mark)
-
-    return _upsert(wh, table, raw, merge)
-
-
-def customers_view(stored: DataFrame) -> DataFrame:
-    """The typed customer columns of the stored merge table."""
-    return stored.select(*silver.CUSTOMER_COLUMNS, silver.LOAD_TIME)
+    rows = silver.erp_locations_from_raw(rows_since_merge(store, table, raw), carry=(INGEST_TS,))
+    return _merge_erp(store, table, rows, [INGEST_TS, "cntry"])
 
 
 # --------------------------------------------------------------------------- products
 
-def merge_products(current: DataFrame | None, batch_raw: DataFrame, mark: dt.datetime) -> DataFrame:
-    """The typed product-version table (stored form) after adding ``batch_raw``.
-
-    Versions of the product keys present in the batch are re-dated together
-    with the new ones (one window over those keys only); versions of other
-    keys are copied as they are.
-    """
-    incoming = silver.product_fields(batch_raw, carry=(INGEST_TS,))
-    if current is None:
-        touched, untouched = incoming, None
-    else:
-        old = current.select(*PRODUCT_STORED, silver.LOAD_TIME)
-        keys = incoming.select("prd_key").distinct()
-        touched = (old.join(keys, _same_key(old, keys, "prd_key"), "left_semi")
-                   .drop(silver.LOAD_TIME).drop("prd_end_dt").unionByName(incoming))
-        untouched = old.join(keys, _same_key(old, keys, "prd_key"), "left_anti")
-    redated = silver.with_load_time(
-        end_dates_from_next_start(touched, key="prd_key", start="prd_start_dt",
-                                  tie_break="prd_id", end="prd_end_dt"))
-    result = redated.select(*PRODUCT_STORED, silver.LOAD_TIME)
-    if untouched is not None:
-        result = untouched.unionByName(result)
-    return result.select(*PRODUCT_STORED, silver.LOAD_TIME, F.lit(mark).alias(MARK))
-
-
-def upsert_products(wh: Warehouse, raw: DataFrame, table: str = "products_merged") -> str | None:
+def upsert_products(store: TableStore, raw: DataFrame) -> bool:
     """Add the raw product rows ingested since the last merge to the typed
-    product table ``silver.<table>``; returns the new version path or None."""
-    return _upsert(wh, table, raw, merge_products)
-
-
-def products_view(stored: DataFrame) -> DataFrame:
-    """The typed product-version columns of the stored merge table."""
-    return stored.select(*silver.PRODUCT_COLUMNS, silver.LOAD_TIME)
+    product table; returns whether anything new arrived."""
+    batch = rows_since_merge(store, PRODUCTS, raw)
+    refresh.declare_tables(store)
+    touched = touched_buckets(store, PRODUCTS, silver.product_fields(batch, (INGEST_TS,)), "prd_key")
+    if touched:
+        refresh.merge_products(store, batch, touched)
+        store.commit()
+    return bool(touched)
+
+
+def products_view(store: TableStore) -> DataFrame:
+    """The typed product-version table."""
+    return store.read(PRODUCTS).select(*silver.PRODUCT_COLUMNS, silver.LOAD_TIME)
 
 
 # --------------------------------------------------------------------------- sales

@@ -35,6 +35,8 @@ ERP_LOCATION_COLUMNS = ["cid", "cntry"]
 ERP_CATEGORY_COLUMNS = ["id", "cat", "subcat", "maintenance"]
 
 LOAD_TIME = "dwh_create_date"
+# What ranks the records of one customer, most important first.
+CUSTOMER_RANK = ["_create_time", INGEST_TS, SOURCE_FILE]
 
 
 def with_load_time(df: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark, self.root = spark, root.rstrip("/")
         self.made: set[str] = set()
-        self.state = {"number": 0, "buckets": buckets, "tables": {}, "schemas": {}, "batches": {}, "withdrawn": []}
+        self.state = {"number": 0, "buckets": buckets, "tables": {}, "schemas": {}, "batches": {}, "marks": {}, "withdrawn": []}
         self.reload()
 
     # commits
@@ -54,7 +54,7 @@ class TableStore:
         names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
         numbers = [int(n[:-5]) for n in names if n.endswith(".json") and n[0] != "."]
         if not numbers:
-            self.state |= {"number": 0, "tables": {}, "schemas": {}, "batches": {}, "withdrawn": []}
+            self.state |= {"number": 0, "tables": {}, "schemas": {}, "batches": {}, "marks": {}, "withdrawn": []}
             return
         stream = fs.open(_hadoop_path(self.spark, self._commit_file(max(numbers)))[1])
         try:

@@ -7,8 +7,9 @@ job restarts where it stopped without losing or repeating rows:
 
 * append jobs (typed sales, late-line alerts) write through the file sink,
   whose commit log makes each micro-batch's files visible exactly once;
-* keyed result tables (daily revenue, hourly ingest volume, merged customers)
-  are maintained with ``foreachBatch``: each batch publishes a complete new
+* merged customers and the sales fact are changed batch by batch in a table
+  store, which commits a batch's number with its rows;
+* keyed result tables (daily revenue, hourly ingest volume) are maintained with ``foreachBatch``: each batch publishes a complete new
   table version with the batch's keys replaced, which is idempotent, so a
   batch replayed after a failure leaves the same table;
 * the re-delivery filter keeps, per line content, the last ingest time seen,
@@ -30,7 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.functions.parse import utc_date
-from strata.plans import incremental, silver
+from strata.plans import incremental, refresh, silver
+from strata.plans.snapshots import TableStore
 from strata.plans.warehouse import Warehouse
 from strata.sources.landing import SEEN_FILE_RETENTION
 from strata.sources.raw import INGEST_TS, RAW_COLUMNS, SOURCE_FILE, raw_schema
@@ -169,24 +171,39 @@ def read_ingest_volume(wh: Warehouse, feeds: Iterable[str], name: str = "ingest_
     return reduce(DataFrame.unionByName, [wh.read("gold", f"{name}_{feed}") for feed in feeds])
 
 
-def start_customer_upsert(raw: DataFrame, wh: Warehouse, checkpoint: str, table: str = "customers_streamed",
-                          available_now: bool = False) -> StreamingQuery:
-    """Merge each arriving batch of raw customer rows into ``silver.<table>``
-    by the customer merge rule; replaying a batch changes nothing."""
+def start_customer_upsert(raw: DataFrame, store: TableStore, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Merge each arriving batch of raw customer rows into the typed customer
+    table by the customer merge rule; replaying a batch changes nothing."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        mark = batch.agg(F.max(INGEST_TS)).first()[0]
-        if mark is None:
-            return
-        current = wh.read("silver", table) if wh.exists("silver", table) else None
-        previous = incremental.merged_until(current)
-        mark = mark if previous is None else max(mark, previous)
-        wh.publish("silver", table, incremental.merge_customers(current, batch, mark))
-        wh.remove_replaced("silver", table, KEEP_REPLACED)
+        store.reload()
+        incremental.merge_customer_rows(store, batch)
 
     writer = raw.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def start_fact_sales(raw: DataFrame, store: TableStore, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Add each arriving batch of raw sales rows, typed, to the sales fact.
+
+    Every line is judged by the dimensions that are current when it arrives.
+    Lines whose customer or product is not known yet are judged again with each
+    batch, and by :func:`strata.plans.refresh.replace_dimensions` when the
+    dimensions change. The number of a batch is committed with its lines, so one
+    that is repeated after a failure adds nothing twice.
+    """
+    def add(batch: DataFrame, number: int) -> None:
+        store.reload()
+        if number <= store.state["batches"].get("fact_sales", -1):
+            return
+        refresh.declare_tables(store)
+        refresh.refresh_fact(store, silver.sales_from_raw(batch, carry=(SOURCE_FILE,)))
+        store.state["batches"]["fact_sales"] = number
+        store.commit()
+
+    writer = raw.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now)
+
+
 # --------------------------------------------------------------------------- re-delivery filter
 
 _WINDOW_US = int(REDELIVERY_WINDOW.total_seconds() * 1_000_000)

@@ -4,6 +4,7 @@ import datetime as dt
 
 from strata.operators.changes import changed_rows
 from strata.plans import analytics, incremental, quality, reports
+from strata.plans.snapshots import TableStore
 from strata.plans.warehouse import Warehouse, version_audit
 from strata.sources.raw import declare_raw_tables, raw_path, raw_schema
 
@@ -59,11 +60,11 @@ def test_erp_merge_takes_the_latest_record_whole(spark, scratch):
     raw = spark.createDataFrame([
         ("NASK1", "1980-01-01", "F", at(1, 1), "a"), ("K1", None, None, at(1, 2), "b"), ("K2", None, "M", at(1, 1), "a"),
         ("K2", "1990-01-01", "F", at(1, 1), "a"), (None, None, "F", at(1, 1), "a")], raw_schema("erp_cust_az12"))
-    wh = Warehouse(spark, scratch)
-    incremental.upsert_erp_customers(wh, raw.where("_source_file = 'a'"), "2025-01-01")
-    incremental.upsert_erp_customers(wh, raw, "2025-01-01")
-    assert incremental.upsert_erp_customers(wh, raw, "2025-01-01") is None
-    merged = wh.read("silver", "erp_customers_merged").select("cid", "bdate", "gen")
+    store = TableStore(spark, scratch, buckets=4)
+    assert incremental.upsert_erp_customers(store, raw.where("_source_file = 'a'"), "2025-01-01")
+    assert incremental.upsert_erp_customers(store, raw, "2025-01-01")
+    assert not incremental.upsert_erp_customers(store, raw, "2025-01-01")
+    merged = store.read("silver.erp_customers_merged").select("cid", "bdate", "gen")
     assert rows(merged) == [("K1", None, "n/a"), ("K2", dt.date(1990, 1, 1), "Female")]
 
 
@@ -82,3 +83,15 @@ def test_only_long_replaced_versions_of_the_same_run_are_removed(spark, scratch)
         wh.remove_replaced("gold", "t", dt.timedelta(days=7), now=at(4, 2))
         left = [(r["published_at"].month, r["is_current"], r["rows"]) for r in version_audit(wh, [("gold", "t")]).collect()]
         assert sorted(left) == [(1, False, 1), (3, False, 3), (4, True, 4)]
+
+
+def test_quality_report_counts_every_defect(spark, scratch):
+    lines = [("S1", "A", "1", "20250101", "20250102", "20250103", "10", "1", "10"),
+             (None, "A", "x1", "0", "20250105", "20250103", None, None, "0"),
+             ("S2", "A", None, "20250110", "20250109", "bad", "-4", "2", "-2"),
+             ("S2", "A", "3", "20250101", "20250102", "20250103", "9", "3", None)]
+    write_raw(spark, scratch, crm_sales_details=[(*line, at(1, 20), "a.csv") for line in lines])
+    assert dict(quality.sales_quality_report(spark, scratch).collect()) == {
+        "order_number_missing": 1, "customer_id_invalid": 1, "order_date_invalid": 1, "ship_date_invalid": 0,
+        "due_date_invalid": 1, "quantity_missing": 1, "price_derived": 2, "price_negative": 1,
+        "sales_recomputed": 2, "ship_after_due": 1, "order_after_ship": 1}

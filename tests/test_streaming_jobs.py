@@ -6,6 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from strata.plans import incremental, silver
+from strata.plans import refresh
+from strata.plans.snapshots import TableStore
 from strata.plans.warehouse import Warehouse
 from strata.sources.raw import RAW_COLUMNS, raw_schema
 from strata.streaming import jobs
@@ -103,9 +105,43 @@ def test_customer_merge_is_idempotent(spark, scratch):
             ("x", "K2", "Bo", "Z", "M", "M", "2025-01-01", _t(1), "b.csv"),
             ("2", "K3", "Cy", "W", None, None, None, _t(2), "c.csv")]
     raw = spark.createDataFrame(rows, raw_schema("crm_cust_info")).select(*cols, "_ingest_ts", "_source_file")
-    wh = Warehouse(spark, f"{scratch}/wh")
-    incremental.upsert_customers(wh, raw.where(F.col("_ingest_ts") < _t(1)))
-    incremental.upsert_customers(wh, raw)
-    assert incremental.upsert_customers(wh, raw) is None
-    merged = incremental.customers_view(wh.read("silver", "customers_merged")).drop("dwh_create_date")
+    store = TableStore(spark, f"{scratch}/tables", buckets=64)
+    incremental.upsert_customers(store, raw.where(F.col("_ingest_ts") < _t(1)))
+    before = {bucket: [*entries] for bucket, entries in store.parts(incremental.CUSTOMERS).items()}
+    incremental.upsert_customers(store, raw)
+    assert not incremental.upsert_customers(store, raw)
+    touched = store.buckets_of(silver.customer_fields(raw.where(F.col("_ingest_ts") >= _t(1))), "cst_id")
+    after = store.parts(incremental.CUSTOMERS)
+    assert {b for b in after if before.get(b) != after[b]} == {str(b) for b in touched}
+    merged = incremental.customers_view(store).drop("dwh_create_date")
     assert sorted(merged.collect(), key=repr) == sorted(silver.customers_from_raw(raw).collect(), key=repr)
+
+
+def test_fact_is_corrected_when_dimensions_change(spark, scratch):
+    """Made-up lines arrive in two runs of the job; the dimensions change in between and at the end."""
+    def dimensions(customers, products):
+        return (spark.createDataFrame([(c, *[None] * 8) for c in customers],
+                                      "customer_id int, customer_key string, first_name string, last_name string, country string, "
+                                      "marital_status string, gender string, birthdate date, create_date date"),
+                spark.createDataFrame([(p, *[None] * 9) for p in products],
+                                      "product_key string, product_id int, product_name string, category_id string, category string, "
+                                      "subcategory string, maintenance string, cost int, product_line string, start_date date"))
+
+    def flags():
+        found = store.read("gold.fact_sales").select("order_number", "customer_known", "product_known").collect()
+        return sorted(tuple(r) for r in found)
+
+    store, source = TableStore(spark, f"{scratch}/tables", buckets=4), f"{scratch}/source"
+    rows = [(f"SO{i}", product, customer, *[None] * 6, _t(i), "f.csv")
+            for i, (product, customer) in enumerate([("P1", "1"), ("P2", "2"), ("P1", None), ("P1", "1"), ("P3", "3")])]
+    refresh.replace_dimensions(store, *dimensions([1], ["P1"]))
+    for part in (rows[:3], rows[3:]):
+        spark.createDataFrame(part, raw_schema("crm_sales_details")).write.mode("append").parquet(source)
+        for _ in range(2):  # the second run finds nothing new
+            jobs.start_fact_sales(jobs.raw_stream(spark, source, "crm_sales_details"), store, f"{scratch}/progress",
+                                  available_now=True).awaitTermination()
+    assert flags() == [("SO0", True, True), ("SO1", False, False), ("SO2", False, True), ("SO3", True, True), ("SO4", False, False)]
+    refresh.replace_dimensions(store, *dimensions([2, 3], ["P1", "P2"]))
+    assert flags() == [("SO0", False, True), ("SO1", True, True), ("SO2", False, True), ("SO3", False, True), ("SO4", True, False)]
+    refresh.replace_dimensions(store, *dimensions([1], ["P3"]))
+    assert flags() == [("SO0", True, False), ("SO1", False, False), ("SO2", False, False), ("SO3", True, False), ("SO4", False, True)]
