@@ -58,10 +58,10 @@ CUSTOMERS, PRODUCTS = "silver.crm_cust_info", "silver.crm_prd_info"
 def merge_customer_rows(store: TableStore, batch: DataFrame) -> bool:
     """Merge raw customer rows, whatever their ingest time, and commit; returns whether there were any."""
     refresh.declare_tables(store)
-    fields = silver.customer_fields(batch.where(F.col("cst_id").isNotNull()))
+    fields = silver.identified_customers(batch)
     touched = touched_buckets(store, CUSTOMERS, fields, "cst_id")
     if touched:
-        refresh.merge_customers(store, batch, store.read(CUSTOMERS, touched), touched)
+        refresh.merge_customers(store, fields, store.read(CUSTOMERS, touched), touched)
         store.commit()
     return bool(touched)
 

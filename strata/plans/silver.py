@@ -61,6 +61,11 @@ def customer_fields(raw: DataFrame) -> DataFrame:
     )
 
 
+def identified_customers(raw: DataFrame) -> DataFrame:
+    """Cleaned customer columns of the raw rows that have an id, valid or not."""
+    return customer_fields(raw.where(F.col("cst_id").isNotNull()))
+
+
 def customers_from_raw(raw: DataFrame) -> DataFrame:
     """One row per parsed customer id holding its latest record.
 
@@ -69,9 +74,7 @@ def customers_from_raw(raw: DataFrame) -> DataFrame:
     create time (missing or invalid dates rank as 1900-01-01), ties going to
     the later ingest time.
     """
-    rows = customer_fields(raw.where(F.col("cst_id").isNotNull()))
-    latest = latest_per_key(rows, key=["cst_id"],
-                            order=["_create_time", INGEST_TS, SOURCE_FILE],
+    latest = latest_per_key(identified_customers(raw), key=["cst_id"], order=CUSTOMER_RANK,
                             payload=CUSTOMER_COLUMNS[1:])
     return latest.select(*CUSTOMER_COLUMNS)
 
