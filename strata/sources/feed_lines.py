@@ -20,7 +20,7 @@ is joined back to the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.sources.landing import CSV_OPTIONS
@@ -93,14 +93,20 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def read_landing_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Lines of the landing files matching ``pattern`` as ``file_name``,
-    ``line_no``, ``line``. Each file is read whole by one task (line numbers
-    need the file's start), which suits landing drops of bounded size."""
-    files = spark.read.text(pattern, wholetext=True)
-    # a final newline ends the last line; it does not start an empty one
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    exploded = files.select(F.col("_metadata.file_path").alias("file_name"),
-                            F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    ``line_no``, ``line``.
+
+    Large files are read in blocks by many tasks. Lines are numbered within
+    their block, and go on from the number of lines in the blocks before it.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(pattern)
+             .select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("lines"))
+              .select("file_name", "block", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before")))
+    number = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("place"))
+    return (lines.withColumn("number", number).join(blocks, ["file_name", "block"])
+            .select("file_name", (F.col("before") + F.col("number")).cast("int").alias("line_no"), "line"))
 
 
 def load_parsed_lines(parsed: DataFrame, raw_root: str, quarantine_root: str) -> None:

@@ -2,6 +2,8 @@
 
 import csv
 
+from strata.plans.refresh import load_landed_lines
+from strata.plans.snapshots import TableStore
 from strata.sources import feed_lines as fl
 from tests.helpers import assert_same_rows, duck
 
@@ -123,3 +125,33 @@ def test_read_landing_lines_numbers_lines(spark, scratch):
     assert [r["line_no"] for r in lines] == [1, 2, 3, 4]
     assert lines[0]["line"] == HEADER + "\r" and lines[2]["line"] == "\r"
     assert lines[0]["file_name"].endswith("sales_details_x.csv")
+
+
+def test_lines_are_numbered_over_blocks(spark, scratch):
+    lines = [f"line {i}" + "\r" * (i % 3 == 0) for i in range(1, 400)]
+    for name in ("a", "b"):
+        with open(f"{scratch}/{name}.csv", "w", newline="") as out:
+            out.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        found = fl.read_landing_lines(spark, f"{scratch}/*.csv")
+        assert found.select("file_name").distinct().count() == 2
+        for name in ("a", "b"):
+            rows = found.where(found.file_name.endswith(f"{name}.csv")).orderBy("line_no").collect()
+            assert [(r.line_no, r.line) for r in rows] == [*enumerate(lines, 1)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_landed_files_are_loaded_once(spark, scratch):
+    store = TableStore(spark, f"{scratch}/tables", buckets=4)
+    first = [("crm/a.csv", 1, fl.SALES_HEADER), ("crm/a.csv", 2, "S1,P,1,20250101,20250102,20250103,1,1,1"),
+             ("crm/a.csv", 3, "S1,P"), ("crm/b.csv", 1, "x,y"), ("crm/b.csv", 2, "1,2")]
+    later = [("crm/c.csv", 1, fl.SALES_HEADER), ("crm/c.csv", 2, "S2,P,1,20250101,20250102,20250103,1,1,1")]
+    for lines, new in ((first, True), (first, False), (first + later, True)):
+        assert load_landed_lines(store, spark.createDataFrame(lines, "file_name string, line_no int, line string")) == new
+    status = store.read("bronze.landed_lines").select("file_name", "line_no", "status").collect()
+    assert sorted(map(tuple, status)) == [("crm/a.csv", 2, "ok"), ("crm/a.csv", 3, "malformed"), ("crm/b.csv", 2, "rejected_file"), ("crm/c.csv", 2, "ok")]
+    sales = store.read("bronze.crm_sales_details").select("sls_ord_num", "_source_file").collect()
+    assert sorted(map(tuple, sales)) == [("S1", "a.csv"), ("S2", "c.csv")]
