@@ -110,6 +110,35 @@ def feed_stream(spark: SparkSession, folder: str, pattern: str, schema: T.Struct
                          F.col("_metadata.file_name").alias(SOURCE_FILE))
 
 
+def feed_lines_stream(spark: SparkSession, folder: str, pattern: str, width: int) -> DataFrame:
+    """Like :func:`feed_stream`, but with headers as ordinary rows and fields by
+    position, in columns ``_0``, ``_1`` and so on. :func:`bind_by_header` turns them into columns."""
+    fields = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(width)] + [T.StructField(MALFORMED, T.StringType())])
+    stream = (spark.readStream.schema(fields).options(**CSV_OPTIONS).option("header", "false")
+              .option("pathGlobFilter", pattern).option("maxFileAge", SEEN_FILE_RETENTION).csv(folder))
+    return stream.select("*", F.current_timestamp().alias(INGEST_TS), F.col("_metadata.file_name").alias(SOURCE_FILE))
+
+
+def bind_by_header(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Give the fields of each file the names that its own header has for them.
+
+    Files may have their columns in any order. A file whose header lacks one of
+    ``columns`` or has another one fails the run, before anything is written.
+    A line that repeats the header counts as one.
+    """
+    names = [c.lower() for c in columns]
+    fields = F.array(*[F.col(f"_{i}") for i in range(len(columns))])
+    header = F.transform(fields, F.lower)
+    is_header = F.array_sort(header).eqNullSafe(F.array(*map(F.lit, sorted(names)))) & F.col(MALFORMED).isNull()
+    orders = (rows.groupBy(SOURCE_FILE).agg(F.min(F.when(is_header, header)).alias("_order")))
+    wrong = [r[0] for r in orders.where("_order is null").select(SOURCE_FILE).limit(5).collect()]
+    if wrong:
+        raise ValueError(f"the header of {', '.join(wrong)} does not have the columns {columns}")
+    return (rows.where(~is_header).join(orders, SOURCE_FILE)
+            .select(*[F.element_at(fields, F.array_position("_order", name).cast("int")).alias(column)
+                      for name, column in zip(names, columns)], MALFORMED, INGEST_TS, SOURCE_FILE))
+
+
 def ingest_feed(spark: SparkSession, landing_root: str, feed: str, raw_root: str,
                 checkpoint: str, trigger: dict | None = None,
                 max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
