@@ -2,8 +2,9 @@
 
 Beside each vector lie its cells: every component in one of 16 intervals, two
 to a byte. A table per byte gives the least and greatest distance that a cell
-allows to each centroid. Mostly these intervals alone tell which centroid is
-nearest; full vectors are compared only with centroids whose intervals overlap.
+allows to each centroid. Where clusters lie well apart, these intervals alone
+tell which centroid is nearest; full vectors are compared only with centroids
+whose intervals overlap.
 """
 
 from __future__ import annotations
