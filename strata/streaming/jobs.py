@@ -7,33 +7,29 @@ job restarts where it stopped without losing or repeating rows:
 
 * append jobs (typed sales, late-line alerts) write through the file sink,
   whose commit log makes each micro-batch's files visible exactly once;
-* merged customers and the sales fact are changed batch by batch in a table
-  store, which commits a batch's number with its rows;
+* merged customers, the sales fact, first deliveries and feed silences are
+  changed batch by batch in a table store, which commits a batch's number with its rows;
 * keyed result tables (daily revenue, hourly ingest volume) are maintained with ``foreachBatch``: each batch publishes a complete new
   table version with the batch's keys replaced, which is idempotent, so a
-  batch replayed after a failure leaves the same table;
-* the re-delivery filter keeps, per line content, the last ingest time seen,
-  until no copy has arrived for 31 days (``applyInPandasWithState`` with a
-  timeout by time of arrival), so its state stays bounded however long the stream
-  runs, and no row is dropped for arriving late.
+  batch replayed after a failure leaves the same table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strata.functions.parse import utc_date
 from strata.plans import incremental, refresh, silver
 from strata.plans.snapshots import TableStore
 from strata.plans.warehouse import Warehouse
+from strata.session import checkpointed
 from strata.sources.landing import SEEN_FILE_RETENTION
 from strata.sources.raw import INGEST_TS, RAW_COLUMNS, SOURCE_FILE, raw_schema
 
@@ -52,10 +48,25 @@ def raw_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int
     return reader.parquet(folder)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def _run(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _commit_batches(stream: DataFrame, store: TableStore, job: str, change: Callable[[TableStore, DataFrame], None],
+                    checkpoint: str) -> DataStreamWriter:
+    """Apply ``change`` to the store for each micro-batch and commit it together with the batch's
+    number, so that a batch repeated after a failure changes nothing."""
+    def apply(batch: DataFrame, number: int) -> None:
+        store.reload()
+        if number <= store.state["batches"].get(job, -1):
+            return
+        change(store, batch)
+        store.state["batches"][job] = number
+        store.commit()
+
+    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+
+
 # --------------------------------------------------------------------------- appends
 
 def typed_sales(raw: DataFrame) -> DataFrame:
@@ -191,63 +202,109 @@ def start_fact_sales(raw: DataFrame, store: TableStore, checkpoint: str, availab
     dimensions change. The number of a batch is committed with its lines, so one
     that is repeated after a failure adds nothing twice.
     """
-    def add(batch: DataFrame, number: int) -> None:
-        store.reload()
-        if number <= store.state["batches"].get("fact_sales", -1):
-            return
+    def add(store: TableStore, batch: DataFrame) -> None:
         refresh.declare_tables(store)
         refresh.refresh_fact(store, silver.sales_from_raw(batch, carry=(SOURCE_FILE,)))
-        store.state["batches"]["fact_sales"] = number
-        store.commit()
 
-    writer = raw.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return _run(_commit_batches(raw, store, "fact_sales", add, checkpoint), available_now)
+
+
+# --------------------------------------------------------------------------- feed silence
+
+SILENCES, LAST_DELIVERY = "gold.feed_silences", "gold.feed_last_delivery"
+
+
+def deliveries(streams: dict[str, DataFrame]) -> DataFrame:
+    """Feed and ingest time of every row of several raw streams, as one stream."""
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(feed).alias("feed"), INGEST_TS) for feed, rows in streams.items()])
+
+
+def note_silences(store: TableStore, batch: DataFrame, max_silence: dt.timedelta) -> None:
+    """Bring the table of feed silences up to date with newly delivered rows (``feed`` and ingest time).
+
+    A silence is a time of more than ``max_silence`` without a row of a feed
+    that had rows before. It is noted as soon as another feed's rows show that
+    the limit has passed, with ``resumed_at`` NULL until the feed delivers again.
+
+    A batch is first reduced to the earliest and latest row of each feed in each
+    stretch of ``max_silence``. No silence fits within such a stretch, so
+    these times show them all. Rows from before the latest one of their feed in earlier
+    batches change nothing.
+    """
+    limit = int(max_silence.total_seconds() * 1_000_000)
+    time = F.unix_micros(INGEST_TS)
+    store.declare(LAST_DELIVERY, T.StructType().add("feed", "string").add("time", "long"))
+    store.declare(SILENCES, T.StructType().add("feed", "string").add("silent_since", "timestamp").add("resumed_at", "timestamp"))
+    ends = (batch.groupBy("feed", (time - F.pmod(time, F.lit(limit))).alias("stretch"))
+            .agg(F.min(time).alias("first"), F.max(time).alias("last"))
+            .select("feed", F.explode(F.array("first", "last")).alias("time")))
+    known = store.read(LAST_DELIVERY)
+    ahead = ends.join(known.withColumnRenamed("time", "last"), "feed", "left").where("last is null or time > last")
+    times = checkpointed(ahead.select("feed", "time").distinct().union(known))
+    now = times.agg(F.max("time").alias("now"))
+    following = F.lead("time").over(Window.partitionBy("feed").orderBy("time"))
+    gaps = times.withColumn("next", following).join(F.broadcast(now)).where(F.coalesce("next", "now") - F.col("time") > limit)
+    found = gaps.select("feed", F.timestamp_micros("time").alias("silent_since"), F.timestamp_micros("next").alias("resumed_at"))
+    ended = store.read(SILENCES).where("resumed_at is not null")
+    table = store.write(SILENCES, ended.union(found))
+    latest = store.write(LAST_DELIVERY, times.groupBy("feed").agg(F.max("time").alias("time")))
+    for name, folders in ((SILENCES, table), (LAST_DELIVERY, latest)):
+        store.parts(name).clear()
+        store.add(name, folders)
+
+
+def start_feed_silence(streams: dict[str, DataFrame], store: TableStore, checkpoint: str,
+                       max_silence: dt.timedelta = dt.timedelta(hours=48), available_now: bool = False) -> StreamingQuery:
+    """Keep ``gold.feed_silences`` (feed, silent_since, resumed_at) current from the raw streams of all feeds."""
+    def note(store: TableStore, batch: DataFrame) -> None:
+        note_silences(store, batch, max_silence)
+
+    return _run(_commit_batches(deliveries(streams), store, "feed_silences", note, checkpoint), available_now)
 
 
 # --------------------------------------------------------------------------- re-delivery filter
 
-_WINDOW_US = int(REDELIVERY_WINDOW.total_seconds() * 1_000_000)
-_STATE_MS = int((REDELIVERY_WINDOW + dt.timedelta(days=1)).total_seconds() * 1000)
-DEDUP_SCHEMA = ", ".join(f"{c} string" for c in SALES_DATA) + f", {SOURCE_FILE} string, {INGEST_TS} timestamp"
-
-
-def _first_copies(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rows of one line content that follow no copy of it from the previous
-    30 days of ingest time; the state is the last ingest time seen."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["_us", SOURCE_FILE]).drop_duplicates("_us", keep="first")
-    previous = rows["_us"].shift(1)
-    if state.exists:
-        previous.iloc[0] = state.get[0]
-    emit = previous.isna() | (rows["_us"] - previous > _WINDOW_US)
-    last = int(rows["_us"].iloc[-1])
-    if state.exists:
-        last = max(last, int(state.get[0]))
-    state.update((last,))
-    state.setTimeoutTimestamp(int(rows["_arrived"].max().timestamp() * 1000) + _STATE_MS)
-    out = rows[emit.to_numpy()]
-    if len(out):
-        yield out[[*SALES_DATA, SOURCE_FILE, INGEST_TS]]
-
-
-def first_deliveries(raw: DataFrame) -> DataFrame:
-    """Drop a raw sales row when the same nine-field content was ingested
-    before it within 30 days. Rows may arrive out of order: new content is
-    emitted however late it comes, and a copy that comes after a later one
-    counts as re-delivered."""
-    # The watermark follows the time of arrival, by which no row is ever late.
-    keyed = (raw.withColumns({"_us": F.unix_micros(F.col(INGEST_TS)), "_arrived": F.current_timestamp()})
-             .withWatermark("_arrived", "1 hour"))
-    return keyed.groupBy(*SALES_DATA).applyInPandasWithState(
-        _first_copies, outputStructType=DEDUP_SCHEMA, stateStructType="last_us long",
-        outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
-
-
-def start_sales_dedup(raw: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Append the first delivery of each line content to ``table``."""
-    writer = (first_deliveries(raw).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", table))
-    return _run(writer, available_now)
+FIRST_DELIVERIES, DELIVERED = "bronze.first_deliveries", "bronze.delivered_content"
+_DAY_US = 86_400_000_000
+# Days of ingest time that one part of the delivered contents covers; the window is a whole number of parts.
+_PART_DAYS = 10
+_PARTS_BACK = REDELIVERY_WINDOW.days // _PART_DAYS
+
+
+def add_first_deliveries(store: TableStore, batch: DataFrame) -> None:
+    """Add those raw sales rows that follow no row of the same nine-field content from the 30 days before.
+
+    Rows of equal content and ingest time count as one. Contents delivered
+    lately are kept by hash, in parts by ingest time; a batch reads the parts of its
+    own window, and parts that have left the window are dropped. New content
+    is added however late it comes, and a copy that comes after a later one counts
+    as re-delivered.
+    """
+    part = F.floor(F.col("time") / F.lit(_DAY_US * _PART_DAYS))
+    copies = (batch.groupBy(*SALES_DATA, INGEST_TS).agg(F.min(SOURCE_FILE).alias(SOURCE_FILE))
+              .withColumns({"content": F.sha2(F.to_json(F.struct(*SALES_DATA)), 256), "time": F.unix_micros(INGEST_TS)}).persist())
+    try:
+        delivered = copies.select("content", "time")
+        store.declare(DELIVERED, delivered.schema)
+        new = store.write(DELIVERED, delivered, part)
+        known = store.parts(DELIVERED)
+        first = min(map(int, new), default=0) - _PARTS_BACK
+        last = (store.read(DELIVERED, [p for p in known if int(p) >= first])
+                .groupBy("content").agg(F.max("time").alias("last")))
+        before = F.lag("time").over(Window.partitionBy("content").orderBy("time"))
+        judged = copies.withColumn("before", before).join(last, "content", "left")
+        previous = F.greatest("before", "last")
+        fresh = previous.isNull() | (F.col("time") - previous > REDELIVERY_WINDOW.days * _DAY_US)
+        store.append(FIRST_DELIVERIES, judged.where(fresh).select(*SALES_DATA, SOURCE_FILE, INGEST_TS))
+    finally:
+        copies.unpersist()
+    store.add(DELIVERED, new)
+    parts = store.parts(DELIVERED)
+    latest = max(map(int, parts), default=0)
+    for old in [p for p in parts if int(p) < latest - _PARTS_BACK]:
+        del parts[old]
+
+
+def start_sales_dedup(raw: DataFrame, store: TableStore, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep the first delivery of each line content in the table ``bronze.first_deliveries``."""
+    return _run(_commit_batches(raw, store, "first_deliveries", add_first_deliveries, checkpoint), available_now)

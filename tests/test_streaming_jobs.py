@@ -65,15 +65,53 @@ def _brute_force_first_copies(rows):
 def test_first_deliveries_follow_the_30_day_rule(spark, scratch):
     os.makedirs(f"{scratch}/src")
     _land(spark, scratch, ROWS)
-    query = jobs.start_sales_dedup(jobs.raw_stream(spark, f"{scratch}/src", "crm_sales_details", 1),
-                                   f"{scratch}/out", f"{scratch}/ck", available_now=True)
+    store = TableStore(spark, f"{scratch}/tables")
+    query = jobs.start_sales_dedup(jobs.raw_stream(spark, f"{scratch}/src", "crm_sales_details", 1), store,
+                                   f"{scratch}/ck", available_now=True)
     query.awaitTermination()
-    got = sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()), key=repr)
+    got = sorted((tuple(r) for r in store.read(jobs.FIRST_DELIVERIES).collect()), key=repr)
     assert got == _brute_force_first_copies(ROWS)
     # the chain: A at day 40 follows the day-20 copy, so only day 0 is kept
     assert [r for r in got if r[0] == "SO1"] == [(*LINE_A, "f0.csv", _t(0).replace(tzinfo=None))]
 
 
+def test_content_of_past_windows_is_forgotten(spark, scratch):
+    """A made-up line comes again and again; only contents of the last 30 days are kept to compare with."""
+    store = TableStore(spark, f"{scratch}/tables")
+    for day in (0, 30, 59, 120, 100, 151):
+        batch = spark.createDataFrame([(*LINE_N, _t(day), "f.csv")], raw_schema("crm_sales_details"))
+        jobs.add_first_deliveries(store, batch)
+    kept = sorted(r["_ingest_ts"] for r in store.read(jobs.FIRST_DELIVERIES).collect())
+    assert kept == [_t(day).replace(tzinfo=None) for day in (0, 120, 151)]
+    assert store.read(jobs.DELIVERED).count() == 1
+
+
+def _silences(rows, hours=48):
+    """Silences of (feed, hour) rows, one by one."""
+    found, end = [], max(hour for _, hour in rows)
+    for feed in {feed for feed, _ in rows}:
+        times = sorted({hour for f, hour in rows if f == feed})
+        for time, following in zip(times, [*times[1:], None]):
+            if (end if following is None else following) - time > hours:
+                found.append((feed, time, following))
+    return sorted(found, key=repr)
+
+
+def test_silent_feeds_are_noted_at_once_and_closed_later(spark, scratch):
+    """Made-up hours of delivery in four batches; an empty one changes nothing."""
+    def hour(ts):
+        return None if ts is None else int((ts - _t(0).replace(tzinfo=None)).total_seconds() // 3600)
+
+    store, rows = TableStore(spark, f"{scratch}/tables"), []
+    batches = [[("a", 0), ("b", 0), ("a", 0), ("a", 48)], [("a", 49), ("c", 97)], [], [("b", 200), ("a", 97), ("b", 249)]]
+    for batch in batches:
+        rows += batch
+        jobs.note_silences(store, spark.createDataFrame([(feed, _t(0, 0) + dt.timedelta(hours=h)) for feed, h in batch],
+                                                        "feed string, _ingest_ts timestamp"), dt.timedelta(hours=48))
+        found = [(r.feed, hour(r.silent_since), hour(r.resumed_at)) for r in store.read(jobs.SILENCES).collect()]
+        assert sorted(found, key=repr) == _silences(rows)
+
+
 def test_late_lines_and_daily_revenue(spark, scratch):
     os.makedirs(f"{scratch}/src")
     _land(spark, scratch, ROWS)
