@@ -9,7 +9,10 @@ aligned.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -114,15 +117,28 @@ def _matches(index: ItemIndex, text: str) -> list[tuple[int, int, int, int]]:
             if edits <= most:
                 place = (item, base + end)
                 found[place] = min(found.get(place, (edits, base + start)), (edits, base + start))
-    return [(index.ids[i], start, end, edits) for (i, end), (edits, start) in sorted(found.items())]
+    places = sorted((i, edits, start, end) for (i, end), (edits, start) in found.items())
+    return [(index.ids[i], start, end, edits) for i, group in groupby(places, key=itemgetter(0))
+            for edits, start, end in _apart([p[1:] for p in group])]
+
+
+def _apart(places: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Those (edits, start, end) that overlap no better one; the best come first."""
+    kept: list[tuple[int, int, int]] = []
+    for edits, start, end in places:
+        at = bisect(kept, start, key=itemgetter(1))
+        if (at == 0 or kept[at - 1][2] <= start) and (at == len(kept) or end <= kept[at][1]):
+            kept.insert(at, (edits, start, end))
+    return kept
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, block_chars: int = 20_000_000) -> DataFrame:
     """Every place where a document holds a benchmark item, give or take 6 % edits.
 
     Upper and lower case of A-Z and kinds of white space count as equal. Returns
-    doc_id, item_id, start and end (code points, end exclusive) and edits. Null
-    texts hold nothing, and items of fewer than ten characters are not looked
+    doc_id, item_id, start and end (code points, end exclusive) and edits. Of
+    places of one item that overlap, that with the fewest edits counts. Repeated rows
+    of ``documents`` are searched each for itself. Null texts hold nothing, and items of fewer than ten characters are not looked
     for. The items are sent to the tasks in blocks of about ``block_chars``
     characters, each of which reads the documents once.
     """

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from strata.llm.decontaminate import EDIT_SHARE, banded_alignment, find_benchmark_items
+from strata.llm.decontaminate import EDIT_SHARE, _apart, banded_alignment, find_benchmark_items
 
 RNG = random.Random(3)
 
@@ -49,6 +49,20 @@ def test_finds_all_items_within_the_edit_budget(spark, documents):
     assert find_benchmark_items(documents(texts), benchmark.limit(0)).count() == 0
 
 
+def test_each_passage_is_found_once(spark, documents):
+    items = [_text(150) for _ in range(30)]
+    texts = [_text(100) + item[:cut] + "z" + item[cut:] + _text(100) for item in items for cut in (3, 75, 140, 145, 148)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_benchmark_items(documents(texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(d, d // 5) for d in range(len(texts))]
+    assert all(r.edits <= 1 for r in found)
+
+
+def test_of_overlapping_places_the_best_stay():
+    places = [(0, 10, 20), (1, 19, 30), (1, 20, 30), (2, 0, 10), (2, 5, 11), (3, 30, 31)]
+    assert _apart(places) == [(2, 0, 10), (0, 10, 20), (1, 20, 30), (3, 30, 31)]
+
+
 def test_banded_alignment():
     item, text = (np.array([ord(c) for c in s], np.uint32) for s in ("abcdef", "xxabdefyy"))
     assert banded_alignment(item, text, 0, 6) == (1, 2, 7)
