@@ -24,6 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from strata.plans.warehouse import _hadoop_path
 
@@ -187,3 +188,18 @@ def count_tables(store: TableStore, tables: Iterable[str]) -> DataFrame:
     """One row per table: ``table_name`` and its number of ``rows``."""
     return reduce(DataFrame.union, [store.read(t).select(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows"))
                                     for t in tables])
+
+
+def commit_batches(stream: DataFrame, store: TableStore, job: str, change: Callable[[TableStore, DataFrame], None],
+                   checkpoint: str) -> DataStreamWriter:
+    """Apply ``change`` to the store for each micro-batch and commit it together with the batch's
+    number, so that a batch repeated after a failure changes nothing."""
+    def apply(batch: DataFrame, number: int) -> None:
+        store.reload()
+        if number <= store.state["batches"].get(job, -1):
+            return
+        change(store, batch)
+        store.state["batches"][job] = number
+        store.commit()
+
+    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

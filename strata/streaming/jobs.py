@@ -17,7 +17,7 @@ job restarts where it stopped without losing or repeating rows:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strata.functions.parse import utc_date
 from strata.plans import incremental, refresh, silver
-from strata.plans.snapshots import TableStore
+from strata.plans.snapshots import TableStore, commit_batches
 from strata.plans.warehouse import Warehouse
 from strata.session import checkpointed
 from strata.sources.landing import SEEN_FILE_RETENTION
@@ -52,21 +52,6 @@ def _run(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _commit_batches(stream: DataFrame, store: TableStore, job: str, change: Callable[[TableStore, DataFrame], None],
-                    checkpoint: str) -> DataStreamWriter:
-    """Apply ``change`` to the store for each micro-batch and commit it together with the batch's
-    number, so that a batch repeated after a failure changes nothing."""
-    def apply(batch: DataFrame, number: int) -> None:
-        store.reload()
-        if number <= store.state["batches"].get(job, -1):
-            return
-        change(store, batch)
-        store.state["batches"][job] = number
-        store.commit()
-
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-
-
 # --------------------------------------------------------------------------- appends
 
 def typed_sales(raw: DataFrame) -> DataFrame:
@@ -206,7 +191,7 @@ def start_fact_sales(raw: DataFrame, store: TableStore, checkpoint: str, availab
         refresh.declare_tables(store)
         refresh.refresh_fact(store, silver.sales_from_raw(batch, carry=(SOURCE_FILE,)))
 
-    return _run(_commit_batches(raw, store, "fact_sales", add, checkpoint), available_now)
+    return _run(commit_batches(raw, store, "fact_sales", add, checkpoint), available_now)
 
 
 # --------------------------------------------------------------------------- feed silence
@@ -259,7 +244,7 @@ def start_feed_silence(streams: dict[str, DataFrame], store: TableStore, checkpo
     def note(store: TableStore, batch: DataFrame) -> None:
         note_silences(store, batch, max_silence)
 
-    return _run(_commit_batches(deliveries(streams), store, "feed_silences", note, checkpoint), available_now)
+    return _run(commit_batches(deliveries(streams), store, "feed_silences", note, checkpoint), available_now)
 
 
 # --------------------------------------------------------------------------- re-delivery filter
@@ -307,4 +292,4 @@ def add_first_deliveries(store: TableStore, batch: DataFrame) -> None:
 
 def start_sales_dedup(raw: DataFrame, store: TableStore, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep the first delivery of each line content in the table ``bronze.first_deliveries``."""
-    return _run(_commit_batches(raw, store, "first_deliveries", add_first_deliveries, checkpoint), available_now)
+    return _run(commit_batches(raw, store, "first_deliveries", add_first_deliveries, checkpoint), available_now)
