@@ -89,9 +89,10 @@ class TableStore:
     def read(self, table: str, parts: Iterable[str | int] | None = None) -> DataFrame:
         """A table, or only some of its parts."""
         wanted = self.parts(table) if parts is None else map(str, parts)
-        return self._read(table, [f for p in wanted for f in self.parts(table).get(p, [])])
+        return self.read_files(table, [f for p in wanted for f in self.parts(table).get(p, [])])
 
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
+    def read_files(self, table: str, folders: list[str]) -> DataFrame:
+        """The rows of some folders and files of a table."""
         schema = T.StructType.fromJson(json.loads(self.state["schemas"][table]))
         if not folders:
             return self.spark.createDataFrame([], schema)
@@ -138,12 +139,16 @@ class TableStore:
             self.state["tables"].setdefault(table, {}).pop(str(bucket), None)
         self.add(table, folders)
 
-    def _files(self, entry: str) -> list[str]:
-        """The data files of an entry, which is a folder or itself a file."""
-        if entry.endswith(".parquet"):
-            return [entry]
+    def file_sizes(self, entry: str) -> dict[str, int]:
+        """The data files of an entry, which is a folder or itself a file, with their bytes."""
         fs, path = _hadoop_path(self.spark, f"{self.root}/{entry}")
-        return [f"{entry}/{n}" for s in fs.listStatus(path) if (n := s.getPath().getName()).endswith(".parquet")]
+        if entry.endswith(".parquet"):
+            return {entry: fs.getFileStatus(path).getLen()}
+        return {f"{entry}/{n}": s.getLen() for s in fs.listStatus(path) if (n := s.getPath().getName()).endswith(".parquet")}
+
+    def count_files(self, table: str) -> int:
+        """The number of data files of a table."""
+        return sum(len(self.file_sizes(entry)) for entries in self.parts(table).values() for entry in entries)
 
     def take_files(self, table: str, rows: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
         """Take those data files out of a table that hold any of the rows that ``rows`` picks from it.
@@ -160,8 +165,8 @@ class TableStore:
         for part, entries in self.parts(table).items():
             touched = [e for e in entries if any(f == e or f.startswith(e + "/") for f in hit)]
             if touched:
-                files = [f for e in touched for f in self._files(e)]
-                taken[part] = self._read(table, [f for f in files if f in hit])
+                files = [f for e in touched for f in self.file_sizes(e)]
+                taken[part] = self.read_files(table, [f for f in files if f in hit])
                 self.parts(table)[part] = [e for e in entries if e not in touched] + [f for f in files if f not in hit]
         return taken
 
@@ -178,7 +183,7 @@ class TableStore:
         """
         current = {e for parts in self.state["tables"].values() for entries in parts.values() for e in entries}
         for folder in self.made - current:
-            for file in self._files(folder):
+            for file in self.file_sizes(folder):
                 if file not in current:
                     fs, path = _hadoop_path(self.spark, f"{self.root}/{file}")
                     fs.delete(path, False)
