@@ -1,6 +1,6 @@
 import random
 
-from strata.llm.line_dedup import remove_repeated_lines
+from strata.llm.line_dedup import remove_repeated_lines, word_counts
 
 
 def _expected(texts, least=3):
@@ -46,3 +46,8 @@ def test_clashing_columns(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, _removed long, lines string, n_lines_removed long")
     got = sorted((r.doc_id, r.text, r._removed, r.lines, r.n_lines_removed) for r in remove_repeated_lines(table).collect())
     assert got == [(1, "one two three four", 7, "x", 0), (2, "rest", 8, "y", 1)]
+
+
+def test_words_of_all_documents_are_counted(documents):
+    counts = word_counts(documents([f"Same w{i}\nsame" for i in range(50)] + [None, ""]))
+    assert sum(counts) == 150 and max(counts) >= 100
