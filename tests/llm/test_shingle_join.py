@@ -68,3 +68,7 @@ def test_long_words_have_one_hash_anywhere(length):
     alone = word_hashes(word)
     assert len(alone) == 1
     assert word_hashes(f"a {word} b")[1] == word_hashes(f"{word} ")[0] == alone[0]
+
+
+def test_few_sizes_need_signatures_of_two_bands():
+    assert sum(len(bands(size)) for size in range(1, 10_000)) < 1.35 * 10_000
