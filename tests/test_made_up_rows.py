@@ -1,7 +1,11 @@
 """Reports, merges and table versions on small rows made up for the tests."""
 
 import datetime as dt
+import math
+import random
+from collections import defaultdict
 
+from strata.operators import graph
 from strata.operators.changes import changed_rows
 from strata.plans import analytics, incremental, quality, reports
 from strata.plans.snapshots import TableStore
@@ -47,6 +51,36 @@ def test_recommendations_leave_out_what_was_bought(spark, scratch):
         (1, 1, "C", 0.57735), (2, 1, "C", 0.57735), (3, 1, "B", 0.816497)]
 
 
+def test_recommendations_are_the_same_from_many_small_cells(spark, scratch, monkeypatch):
+    monkeypatch.setattr(analytics, "_SCORES_PER_CELL", 50)
+    rng = random.Random(3)
+    lines = {(f"O{rng.randrange(90)}", f"P{rng.randrange(25):02}", rng.randrange(30)) for _ in range(260)}
+    write_raw(spark, scratch, crm_sales_details=[sale(o, p, str(c), "20250110", "1", at(1, 20)) for o, p, c in lines])
+    orders, bought = defaultdict(set), defaultdict(set)
+    for order, product, customer in lines:
+        orders[product].add(order)
+        bought[customer].add(product)
+    expected = []
+    for customer, own in bought.items():
+        scores = {p: round(sum(len(orders[p] & orders[q]) / math.sqrt(len(orders[p]) * len(orders[q])) for q in own), 6)
+                  for p in orders.keys() - own if any(orders[p] & orders[q] for q in own)}
+        best = sorted(scores, key=lambda p: (-scores[p], p))[:5]
+        expected += [(customer, rank, p, scores[p]) for rank, p in enumerate(best, 1)]
+    assert rows(analytics.product_recommendations(spark, scratch)) == sorted(expected, key=repr)
+
+
+def test_affinity_of_products_with_and_without_partners(spark, scratch, monkeypatch):
+    lines = [("O1", "A"), ("O1", "B"), ("O1", "C"), ("O2", "D")]
+    write_raw(spark, scratch, crm_sales_details=[sale(o, p, "1", "20250110", "1", at(1, 20)) for o, p in lines])
+    # D has no partner and spreads its own share over all four.
+    alone = round(0.0375 / (1 - 0.85 / 4), 8)
+    linked = round((1 - 0.0375 / (1 - 0.85 / 4)) / 3, 8)
+    for limit in (0, 100):
+        monkeypatch.setattr(graph, "_BROADCAST_NODES", limit)
+        found = {r[0]: (round(r[1], 8), r[2]) for r in analytics.product_affinity_rank(spark, scratch).collect()}
+        assert found == {"A": (linked, 2), "B": (linked, 2), "C": (linked, 2), "D": (alone, 0)}
+
+
 def test_erp_ids_are_matched_with_customers(spark, scratch):
     write_raw(spark, scratch,
               crm_cust_info=[("1", "K1", *[None] * 5, at(1, 1), "a"), ("2", "K2", *[None] * 5, at(1, 1), "a"),
