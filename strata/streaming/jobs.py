@@ -17,7 +17,7 @@ job restarts where it stopped without losing or repeating rows:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,13 +29,16 @@ from strata.functions.parse import utc_date
 from strata.plans import incremental, refresh, silver
 from strata.plans.snapshots import TableStore, commit_batches
 from strata.plans.warehouse import Warehouse
-from strata.session import checkpointed
+from strata.session import checkpointed, session_setting
 from strata.sources.landing import SEEN_FILE_RETENTION
 from strata.sources.raw import INGEST_TS, RAW_COLUMNS, SOURCE_FILE, raw_schema
 
 SALES_DATA = RAW_COLUMNS["crm_sales_details"]
 REDELIVERY_WINDOW = dt.timedelta(days=30)
 KEEP_REPLACED = dt.timedelta(days=1)
+# State partitions of jobs that keep one row per day or hour: each costs files in every micro-batch.
+_TOTALS_PARTITIONS = 8
+_ROWS_PER_FILE = 1_000_000
 
 
 def raw_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,6 +55,14 @@ def _run(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _run_totals(totals: DataFrame, upsert: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a job that keeps small totals. Spark takes the number of state
+    partitions from the session when a job first starts, and keeps it."""
+    spark, name = totals.sparkSession, "spark.sql.shuffle.partitions"
+    with session_setting(spark, name, str(min(_TOTALS_PARTITIONS, int(spark.conf.get(name))))):
+        return _run(totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint), available_now)
+
+
 # --------------------------------------------------------------------------- appends
 
 def typed_sales(raw: DataFrame) -> DataFrame:
@@ -92,15 +103,19 @@ def start_late_line_alerts(raw: DataFrame, table: str, checkpoint: str,
 def replace_keys(wh: Warehouse, name: str, changed: DataFrame, key: list[str]) -> None:
     """Publish ``gold.<name>`` with the rows of ``changed`` replacing those of
     the same key; other rows are kept. ``changed`` is computed once, and
-    versions replaced a day ago are removed."""
+    versions replaced a day ago are removed. A batch without rows leaves the table as it is."""
     changed = changed.persist()
     try:
+        rows = changed.count()
+        if not rows and wh.exists("gold", name):
+            return
         table = changed
         if wh.exists("gold", name):
             current = wh.read("gold", name)
             kept = current.join(changed.select(*key), key, "left_anti")
             table = kept.unionByName(changed.select(*current.columns))
-        wh.publish("gold", name, table)
+            rows += current.count()
+        wh.publish("gold", name, table.coalesce(1 + rows // _ROWS_PER_FILE))
     finally:
         changed.unpersist()
     wh.remove_replaced("gold", name, KEEP_REPLACED)
@@ -126,9 +141,7 @@ def start_daily_revenue(raw: DataFrame, wh: Warehouse, checkpoint: str, name: st
     def upsert(batch: DataFrame, batch_id: int) -> None:
         replace_keys(wh, name, batch, ["order_date"])
 
-    writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return _run_totals(totals, upsert, checkpoint, available_now)
 
 
 def ingest_volume(feed: str, stream: DataFrame, delay: str = "2 hours") -> DataFrame:
@@ -155,9 +168,7 @@ def start_ingest_volume(streams: dict[str, DataFrame], wh: Warehouse, checkpoint
         def upsert(batch: DataFrame, batch_id: int) -> None:
             replace_keys(wh, f"{name}_{feed}", batch, ["feed", "window_start"])
 
-        writer = (ingest_volume(feed, stream).writeStream.outputMode("update").foreachBatch(upsert)
-                  .option("checkpointLocation", f"{checkpoint}/{feed}"))
-        return _run(writer, available_now)
+        return _run_totals(ingest_volume(feed, stream), upsert, f"{checkpoint}/{feed}", available_now)
 
     return [start(feed, stream) for feed, stream in streams.items()]
 

@@ -9,6 +9,7 @@ from strata.plans import incremental, silver
 from strata.plans import refresh
 from strata.plans.snapshots import TableStore
 from strata.plans.warehouse import Warehouse
+from strata.session import session_setting
 from strata.sources.raw import RAW_COLUMNS, raw_schema
 from strata.streaming import jobs
 
@@ -135,6 +136,21 @@ def test_late_lines_and_daily_revenue(spark, scratch):
         tuple(r) for r in expected.collect())
 
 
+def test_totals_take_few_files_however_many_shuffle_partitions(spark, scratch):
+    os.makedirs(f"{scratch}/src")
+    _land(spark, scratch, ROWS, 2)
+    wh, name = Warehouse(spark, f"{scratch}/wh"), "spark.sql.shuffle.partitions"
+    with session_setting(spark, name, "50"):
+        for query in jobs.start_ingest_volume({"crm_sales_details": jobs.raw_stream(spark, f"{scratch}/src", "crm_sales_details", 1)},
+                                              wh, f"{scratch}/cp", available_now=True):
+            query.awaitTermination()
+        assert spark.conf.get(name) == "50"
+    assert len(os.listdir(f"{scratch}/cp/crm_sales_details/state/0")) <= 9  # 8 partitions and the operator's metadata
+    table = jobs.read_ingest_volume(wh, ["crm_sales_details"])
+    assert len(table.inputFiles()) == 1
+    assert sum(r["rows"] for r in table.collect()) == len(ROWS)
+
+
 def test_customer_merge_is_idempotent(spark, scratch):
     # Made-up customer rows for the test, including an id that does not parse.
     cols = RAW_COLUMNS["crm_cust_info"]
