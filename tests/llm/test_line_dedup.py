@@ -1,6 +1,8 @@
+import os
 import random
 
 from strata.llm.line_dedup import remove_repeated_lines, word_counts
+from strata.session import checkpoint_root
 
 
 def _expected(texts, least=3):
@@ -51,3 +53,16 @@ def test_clashing_columns(spark):
 def test_words_of_all_documents_are_counted(documents):
     counts = word_counts(documents([f"Same w{i}\nsame" for i in range(50)] + [None, ""]))
     assert sum(counts) == 150 and max(counts) >= 100
+
+
+def test_only_the_lines_to_remove_stay_on_disk(documents, spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    result = remove_repeated_lines(documents(["one two three four\nrest", "Four three two one", "one two three four five"]))
+    assert [name.split("-")[0] for name in set(os.listdir(root)) - before] == ["removed"]
+    assert sorted(r.n_lines_removed for r in result.collect()) == [0, 1, 1]
+
+
+def test_words_of_few_lines_do_not_share_counts_with_frequent_ones(documents):
+    counts = word_counts(documents([" ".join(f"w{i}" for i in range(20_000))] + ["often"] * 500))
+    assert (counts >= 500).sum() == 1 and (counts == 1).sum() > 15_000
