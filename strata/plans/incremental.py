@@ -6,15 +6,15 @@ into the current typed table. Each produces the same rows a full rebuild
 would, which is what the tests check.
 
 * Customers and ERP records: the typed table keeps, next to each record, the
-  columns that rank it, so a batch is merged by one grouped maximum over the
-  records there are and those that arrived.
+  columns that rank it. A batch's latest records are added to their buckets, and
+  readers take the latest of each key; once a bucket has many folders, it is written anew.
 * Product versions: a batch's versions are added, and end dates are worked out
   again where their product keys lie.
 * Sales lines: whole source files are appended, each file once, with a record
   of loaded files written after the data.
 
-Merged tables lie in hash buckets of a :class:`TableStore`. A merge reads and
-writes only the buckets of keys that the batch holds. The latest ingest time
+Merged tables lie in hash buckets of a :class:`TableStore`. A merge touches
+only the buckets of keys that the batch holds. The latest ingest time
 merged is part of the same commit, so it and the rows can never disagree: a
 batch that comes again adds nothing.
 """
@@ -34,6 +34,9 @@ from strata.plans.warehouse import Warehouse, _hadoop_path
 from strata.session import checkpointed
 from strata.sources.raw import INGEST_TS, SOURCE_FILE
 
+# Folders that a bucket of a merged table has at most.
+_MOST_FOLDERS = 64
+
 
 def rows_since_merge(store: TableStore, table: str, raw: DataFrame) -> DataFrame:
     """Raw rows ingested since the last merge into ``table``; the filter reaches the parquet scan."""
@@ -50,6 +53,28 @@ def touched_buckets(store: TableStore, table: str, rows: DataFrame, key: str) ->
     return {r.bucket for r in found}
 
 
+def merge_latest(store: TableStore, table: str, rows: DataFrame, key: str, order: list[str]) -> bool:
+    """Merge ``rows`` into a table that keeps the latest record of each key, and commit; returns whether there were any.
+
+    What the table holds is read and written again only once in ``_MOST_FOLDERS`` merges.
+    """
+    touched = touched_buckets(store, table, rows, key)
+    if not touched:
+        return False
+    folders = [store.parts(table).get(str(bucket), []) for bucket in touched]
+    full = any(len(part) >= _MOST_FOLDERS for part in folders)
+    if full:
+        rows = store.read_files(table, [f for part in folders for f in part]).select(*rows.columns).unionByName(rows)
+    latest = silver.with_load_time(latest_per_key(rows, [key], order, [c for c in rows.columns if c != key]))
+    if full:
+        store.replace_buckets(table, latest, key, touched)
+    else:
+        store.add(table, store.write(table, latest, store.bucket(key)))
+    store.keep_latest(table, key, order)
+    store.commit()
+    return True
+
+
 # --------------------------------------------------------------------------- customers
 
 CUSTOMERS, PRODUCTS = "silver.crm_cust_info", "silver.crm_prd_info"
@@ -58,12 +83,7 @@ CUSTOMERS, PRODUCTS = "silver.crm_cust_info", "silver.crm_prd_info"
 def merge_customer_rows(store: TableStore, batch: DataFrame) -> bool:
     """Merge raw customer rows, whatever their ingest time, and commit; returns whether there were any."""
     refresh.declare_tables(store)
-    fields = silver.identified_customers(batch)
-    touched = touched_buckets(store, CUSTOMERS, fields, "cst_id")
-    if touched:
-        refresh.merge_customers(store, fields, store.read(CUSTOMERS, touched), touched)
-        store.commit()
-    return bool(touched)
+    return merge_latest(store, CUSTOMERS, silver.identified_customers(batch).select(*refresh.CUSTOMER_STORED), "cst_id", silver.CUSTOMER_RANK)
 
 
 def upsert_customers(store: TableStore, raw: DataFrame) -> bool:
@@ -82,13 +102,7 @@ def customers_view(store: TableStore) -> DataFrame:
 def _merge_erp(store: TableStore, table: str, rows: DataFrame, order: list[str]) -> bool:
     rows = rows.where(F.col("cid").isNotNull())
     store.declare(table, silver.with_load_time(rows).schema)
-    touched = touched_buckets(store, table, rows, "cid")
-    if touched:
-        known = store.read(table, touched).select(*rows.columns)
-        latest = latest_per_key(known.unionByName(rows), ["cid"], order, [c for c in rows.columns if c != "cid"])
-        store.replace_buckets(table, silver.with_load_time(latest), "cid", touched)
-        store.commit()
-    return bool(touched)
+    return merge_latest(store, table, rows, "cid", order)
 
 
 def upsert_erp_customers(store: TableStore, raw: DataFrame, as_of: dt.date | str | None = None,

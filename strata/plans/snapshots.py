@@ -2,7 +2,9 @@
 
 A table is a list of parquet folders or files, kept by part: the hash buckets of a keyed
 table, or named parts of one that is only added to. A change writes new folders
-for the parts it touches and leaves the others as they are. What is current
+for the parts it touches and leaves the others as they are. A table that keeps the
+latest record of each key may have several folders in a part: whoever reads it gets the
+latest of them all. What is current
 stands in one numbered commit file for all tables, so a reader sees every table
 before a run or after it. A run that stops before its commit leaves nothing but
 folders that no one reads, and can be repeated.
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from strata.operators.latest import latest_per_key
 from strata.plans.warehouse import _hadoop_path
 
 ALL = "all"
@@ -86,10 +89,18 @@ class TableStore:
         """Give a table that has no rows yet its schema."""
         self.state["schemas"].setdefault(table, schema.json())
 
+    def keep_latest(self, table: str, key: str, order: list[str]) -> None:
+        """Let readers see only the last record of each ``key`` by the columns ``order``, so that newer ones need only be added."""
+        self.state.setdefault("latest", {})[table] = [key, order]
+
     def read(self, table: str, parts: Iterable[str | int] | None = None) -> DataFrame:
         """A table, or only some of its parts."""
-        wanted = self.parts(table) if parts is None else map(str, parts)
-        return self.read_files(table, [f for p in wanted for f in self.parts(table).get(p, [])])
+        folders = [self.parts(table).get(str(p), []) for p in (self.parts(table) if parts is None else parts)]
+        rows = self.read_files(table, [f for part in folders for f in part])
+        if table in self.state.get("latest", {}) and any(len(part) > 1 for part in folders):
+            key, order = self.state["latest"][table]
+            return latest_per_key(rows, [key], order, [c for c in rows.columns if c != key]).select(*rows.columns)
+        return rows
 
     def read_files(self, table: str, folders: list[str]) -> DataFrame:
         """The rows of some folders and files of a table."""

@@ -171,6 +171,21 @@ def test_customer_merge_is_idempotent(spark, scratch):
     assert sorted(merged.collect(), key=repr) == sorted(silver.customers_from_raw(raw).collect(), key=repr)
 
 
+def test_customer_merge_adds_to_what_is_there(spark, scratch, monkeypatch):
+    """Made-up customers arrive one by one; the table is written anew only when it has many folders."""
+    monkeypatch.setattr(incremental, "_MOST_FOLDERS", 3)
+    rows = [(str(i % 2), "K", f"name {i}", None, None, None, None, _t(i), "a.csv") for i in range(7)]
+    raw = spark.createDataFrame(rows, raw_schema("crm_cust_info"))
+    store, folders = TableStore(spark, f"{scratch}/tables", buckets=1), []
+    for i in range(7):
+        incremental.upsert_customers(store, raw.where(F.col("_ingest_ts") <= _t(i)))
+        folders.append(store.parts(incremental.CUSTOMERS)["0"][:])
+        names = {r.cst_id: r.cst_firstname for r in store.read(incremental.CUSTOMERS).collect()}
+        assert names == {k % 2: f"name {k}" for k in range(max(0, i - 1), i + 1)}
+    assert [len(f) for f in folders] == [1, 2, 3, 1, 2, 3, 1]
+    assert folders[2][:2] == folders[1] and folders[1][:1] == folders[0]
+
+
 def test_fact_is_corrected_when_dimensions_change(spark, scratch):
     """Made-up lines arrive in two runs of the job; the dimensions change in between and at the end."""
     def dimensions(customers, products):
