@@ -6,6 +6,7 @@ import pytest
 
 from strata.plans.reports import late_arrival_report
 from strata.plans.warehouse import Warehouse, warehouse_refresh
+from strata.session import session_setting
 from strata.sources import feed_lines, landing
 from strata.sources.raw import malformed_path, read_raw
 
@@ -58,3 +59,13 @@ def test_late_arrivals_do_not_depend_on_the_session_time_zone(spark, sf01):
         spark.conf.set("spark.sql.session.timeZone", zone)
         found.append(sorted(map(tuple, late_arrival_report(spark, sf01).collect())))
     assert found[0] == found[1]
+
+
+def test_lines_are_not_shuffled_to_get_their_header(spark):
+    """Two made-up files with different column orders, whatever size Spark takes them for."""
+    rows = [("CID", "CNTRY", None, None, "a"), ("AW-1", "DE", None, None, "a"), ("CNTRY", "CID", None, None, "b"), ("FR", "AW-2", None, None, "b")]
+    lines = spark.createDataFrame(rows, f"_0 string, _1 string, {landing.MALFORMED} string, _ingest_ts timestamp, _source_file string")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        bound = landing.bind_by_header(lines, ["CID", "CNTRY"])
+        assert sorted((r.CID, r.CNTRY) for r in bound.collect()) == [("AW-1", "DE"), ("AW-2", "FR")]
+        assert "Exchange hashpartitioning" not in bound._jdf.queryExecution().toString()
