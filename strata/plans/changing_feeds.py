@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.refresh import NEW, declare_tables
 from strata.plans.snapshots import ALL, TableStore, commit_batches
+from strata.session import checkpointed
 from strata.sources.landing import CSV_OPTIONS, MALFORMED, SEEN_FILE_RETENTION, feed_location, matching_files
 from strata.sources.raw import INGEST_TS, SOURCE_FILE
 
@@ -33,13 +34,14 @@ def bind_changing_columns(lines: DataFrame, columns: list[str]) -> DataFrame:
     names = F.transform(F.split("value", ","), lambda name: F.lower(F.trim(F.translate(name, '"', ""))))
     is_header = F.size(F.array_intersect(names, F.array(*map(F.lit, known)))) * 2 >= len(known)
     lines = lines.where(F.trim("value") != "").withColumn("_header", F.when(is_header, names))
-    headers = lines.groupBy(SOURCE_FILE).agg(F.min("_header").alias("_names"))
+    headers = checkpointed(lines.groupBy(SOURCE_FILE).agg(F.min("_header").alias("_names")))
     wrong = headers.where(F.col("_names").isNull() | (F.size(F.array_distinct("_names")) < F.size("_names")))
     found = [r[0] for r in wrong.select(SOURCE_FILE).limit(5).collect()]
     if found:
         raise ValueError(f"{', '.join(found)}: no header with at least half of the columns {columns}, or one with a name twice")
 
-    data = lines.where("_header is null").join(headers, SOURCE_FILE)
+    # One row for each file: otherwise all lines would be shuffled once for every order of columns.
+    data = lines.where("_header is null").join(F.broadcast(headers), SOURCE_FILE)
     orders = sorted(r[0] for r in headers.select("_names").distinct().collect())
     new = sorted({name for order in orders for name in order} - known.keys())
     parts = []

@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from strata.plans.changing_feeds import bind_changing_columns
 from strata.plans.reports import late_arrival_report
 from strata.plans.warehouse import Warehouse, warehouse_refresh
 from strata.session import session_setting
@@ -67,5 +69,8 @@ def test_lines_are_not_shuffled_to_get_their_header(spark):
     lines = spark.createDataFrame(rows, f"_0 string, _1 string, {landing.MALFORMED} string, _ingest_ts timestamp, _source_file string")
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         bound = landing.bind_by_header(lines, ["CID", "CNTRY"])
-        assert sorted((r.CID, r.CNTRY) for r in bound.collect()) == [("AW-1", "DE"), ("AW-2", "FR")]
-        assert "Exchange hashpartitioning" not in bound._jdf.queryExecution().toString()
+        text = lines.select(F.concat_ws(",", "_0", "_1").alias("value"), "_ingest_ts", "_source_file")
+        changing = bind_changing_columns(text, ["CID", "CNTRY"])
+        for found in (bound, changing):
+            assert sorted((r.CID, r.CNTRY) for r in found.collect()) == [("AW-1", "DE"), ("AW-2", "FR")]
+            assert "Exchange hashpartitioning" not in found._jdf.queryExecution().toString()
